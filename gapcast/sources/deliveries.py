@@ -36,19 +36,19 @@ def latest_deliveries(raw: DataFrame) -> DataFrame:
     )
 
 
-def current_file_rows(raw: DataFrame, rows: DataFrame | None = None) -> DataFrame:
+def current_file_rows(raw: DataFrame, rows: DataFrame | None = None, clean: bool = True) -> DataFrame:
     """Rows of current deliveries of ``.csv`` files, with ``DATE`` from the file name.
 
     The current delivery of each file is decided on all of ``raw``; ``rows``
     (default ``raw``) may be a filtered view of it, e.g. one watchlist's
-    symbols, whose filter then reaches the scan.  Double columns have NaN turned
-    into NULL so that every later test of missing values sees one kind of
-    missing.
+    symbols, whose filter then reaches the scan.  With ``clean`` double columns
+    have NaN turned into NULL so that every later test of missing values sees
+    one kind of missing.
     """
     latest = bounded_broadcast(latest_deliveries(raw))
     rows = raw if rows is None else rows
     rows = rows.where(is_csv_file()).join(latest, ["file_name", "landed_at"], "left_semi")
-    return with_file_date(clean_doubles(rows))
+    return with_file_date(clean_doubles(rows) if clean else rows)
 
 
 def all_csv_rows(raw: DataFrame) -> DataFrame:
@@ -71,6 +71,11 @@ def quarantined_rows(raw: DataFrame) -> DataFrame:
     )
 
 
+def deliveries(raw: DataFrame) -> DataFrame:
+    """One row per delivery (file_name, landed_at) of any file name, with its row count."""
+    return raw.groupBy("file_name", "landed_at").agg(F.count(F.lit(1)).alias("rows"))
+
+
 def with_file_date(df: DataFrame) -> DataFrame:
     return df.withColumn("DATE", file_date("file_name"))
 
