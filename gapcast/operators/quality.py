@@ -148,25 +148,19 @@ def text_variants(symbols: DataFrame) -> DataFrame:
     )
 
 
-def multiset_difference(latest: DataFrame, previous: DataFrame, keys: list[str]) -> DataFrame:
-    """Per ``keys``: rows only in ``latest`` and only in ``previous``, as multisets.
+def multiset_difference(tagged: DataFrame, keys: list[str], side: str = "_side") -> DataFrame:
+    """Per ``keys``: rows only on side ``"latest"`` and only on side ``"previous"``, as multisets.
 
-    Both sides are counted per distinct row, outer-joined on the full row and
-    the count differences summed, so repeats count and no row pairs are built.
+    ``tagged`` holds both sides, told apart by column ``side``.  One aggregate
+    counts every distinct row on each side, so repeats count, no rows are
+    paired and a large file is spread over the shuffle by its full row.
     """
-    cols = latest.columns
-    a = latest.groupBy(*cols).agg(F.count(F.lit(1)).alias("_a"))
-    b = previous.groupBy(*cols).agg(F.count(F.lit(1)).alias("_b"))
-    cond = None
-    for c in cols:
-        term = a[c].eqNullSafe(b[c])
-        cond = term if cond is None else cond & term
-    joined = a.join(b, cond, "full_outer").select(
-        *[F.coalesce(a[k], b[k]).alias(k) for k in keys],
-        F.coalesce(a["_a"], F.lit(0)).alias("_a"),
-        F.coalesce(b["_b"], F.lit(0)).alias("_b"),
+    cols = [c for c in tagged.columns if c != side]
+    counted = tagged.groupBy(*cols).agg(
+        F.count(F.when(F.col(side) == "latest", F.lit(1))).alias("_a"),
+        F.count(F.when(F.col(side) == "previous", F.lit(1))).alias("_b"),
     )
-    return joined.groupBy(*keys).agg(
+    return counted.groupBy(*keys).agg(
         F.sum(F.greatest(F.col("_a") - F.col("_b"), F.lit(0))).cast("bigint").alias("only_latest"),
         F.sum(F.greatest(F.col("_b") - F.col("_a"), F.lit(0))).cast("bigint").alias("only_previous"),
     )
