@@ -42,13 +42,18 @@ def feature_table(bars: DataFrame, contracts: DataFrame, keep: tuple[str, ...] =
     ``keep`` names extra columns to carry along (``NEXT_DATE``, the date of the
     bar that supplied the next open, is available on request).
     """
+    return feature_table_from_totals(bars, open_interest_totals(contracts), keep)
+
+
+def feature_table_from_totals(bars: DataFrame, oi: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``feature_table`` with the open-interest totals given per (SYMBOL, DATE)."""
     labelled = labelled_bars(bars, next_date="NEXT_DATE" in keep)
     labelled = labelled.select(
         "SYMBOL", "DATE", "OPEN", "HIGH", "LOW", "CLOSE", "VWAP", "TOTTRDQTY",
         "NEXT_OPEN", "GAP", "GAP_PCT", "GAP_LABEL", *keep,
     ).where(all_present(["SYMBOL", "DATE", "OPEN", "HIGH", "LOW", "CLOSE", "VWAP",
                          "TOTTRDQTY", "NEXT_OPEN", "GAP", "GAP_PCT"]))
-    return with_open_interest(labelled, open_interest_totals(contracts), keep)
+    return with_open_interest(labelled, oi, keep)
 
 
 def with_open_interest(labelled: DataFrame, oi: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
