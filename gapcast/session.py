@@ -49,8 +49,10 @@ def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFr
     """Mark ``df`` for broadcast only when it holds at most ``limit`` rows.
 
     The row count is checked with one small job; a side above the limit is
-    returned unchanged so that the planner picks a shuffle join.
+    returned unchanged so that the planner picks a shuffle join.  The checked
+    side is cached, so the join reuses it instead of computing it again.
     """
+    df = df.cache()
     n = df.limit(limit + 1).count()
     return F.broadcast(df) if n <= limit else df
 
