@@ -16,12 +16,13 @@ PARTITION_COLUMN = "DATE"
 def write_by_date(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write ``df`` below ``path`` partitioned by DATE.
 
-    Rows are clustered by DATE first so each task writes few session folders
-    and each folder gets few files, whatever the number of input partitions.
-    With ``mode='overwrite'`` only the sessions present in ``df`` are replaced.
+    A rebalance on DATE clusters each session's rows into few tasks, so a
+    folder gets few files; adaptive execution splits a session too large for
+    one task and merges small ones.  With ``mode='overwrite'`` only the
+    sessions present in ``df`` are replaced.
     """
     (
-        df.repartition(PARTITION_COLUMN)
+        df.hint("rebalance", PARTITION_COLUMN)
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(PARTITION_COLUMN)
