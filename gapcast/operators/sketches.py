@@ -8,7 +8,7 @@ sketches are shuffled, so a hot group costs one sketch per task, not its rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Sketch accuracy of percentile_approx: relative rank error is 1 / accuracy.
@@ -66,9 +66,12 @@ def heavy_hitters(df: DataFrame, key: str, min_share: float) -> DataFrame:
     number of distinct keys, not the number of rows.
     """
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = F.sum("_n").over(Window.partitionBy(F.lit(0)))
+    # One-row total, joined to every key on a constant: a broadcast of one row.
+    total = counts.agg(F.sum("_n").alias("_total")).withColumn("_one", F.lit(1))
     return (
-        counts.withColumn("est_share", F.col("_n") / total)
+        counts.withColumn("_one", F.lit(1))
+        .join(F.broadcast(total), "_one")
+        .withColumn("est_share", F.col("_n") / F.col("_total"))
         .where(F.col("est_share") >= F.lit(min_share))
         .select(key, "est_share")
     )

@@ -78,40 +78,49 @@ def _empty_record(kind: str, path: str) -> dict:
     return rec
 
 
+def parse_csv(path: str, name: str, text: str) -> list[dict]:
+    """Data lines of one CSV text with a header, as text fields matched by header name.
+
+    Unnamed columns (e.g. after a trailing comma) and unknown ones are
+    ignored; empty fields are NULL; blank lines are skipped and not numbered.
+    """
+    reader = csv.reader(io.StringIO(text))
+    header = next(reader, None)
+    if header is None:
+        return []
+    index = {h.strip(): i for i, h in enumerate(header) if h.strip()}
+    wanted = [(f, index[f]) for f in TEXT_FIELDS if f in index]
+    out = []
+    line = 0
+    for values in reader:
+        if not values or all(v == "" for v in values):
+            continue
+        line += 1
+        rec = {"kind": KIND_ROW, "path": path, "member": name, "line": line,
+               "reason": None, "csv_members": None}
+        for f in TEXT_FIELDS:
+            rec[f] = None
+        for f, i in wanted:
+            v = values[i] if i < len(values) else ""
+            rec[f] = v if v != "" else None
+        out.append(rec)
+    return out
+
+
 def _read_members(path: str, content: bytes) -> tuple[list[dict], str | None, int]:
     """Data lines of every ``.csv`` member, or a reject reason; never raises."""
     if content is None or len(content) == 0:
         return [], "empty archive", 0
     try:
         archive = zipfile.ZipFile(io.BytesIO(content))
-        members = [m for m in archive.infolist() if not m.is_dir()]
         out: list[dict] = []
         csv_members = 0
-        for m in members:
+        for m in archive.infolist():
             name = posixpath.basename(m.filename)
-            if not name.lower().endswith(".csv"):
+            if m.is_dir() or not name.lower().endswith(".csv"):
                 continue
             csv_members += 1
-            text = archive.read(m).decode("utf-8-sig")
-            reader = csv.reader(io.StringIO(text))
-            header = next(reader, None)
-            if header is None:
-                continue
-            index = {h.strip(): i for i, h in enumerate(header) if h.strip()}
-            wanted = [(f, index[f]) for f in TEXT_FIELDS if f in index]
-            line = 0
-            for values in reader:
-                if not values or all(v == "" for v in values):
-                    continue
-                line += 1
-                rec = {"kind": KIND_ROW, "path": path, "member": name, "line": line,
-                       "reason": None, "csv_members": None}
-                for f in TEXT_FIELDS:
-                    rec[f] = None
-                for f, i in wanted:
-                    v = values[i] if i < len(values) else ""
-                    rec[f] = v if v != "" else None
-                out.append(rec)
+            out.extend(parse_csv(path, name, archive.read(m).decode("utf-8-sig")))
         if csv_members == 0:
             return [], "no .csv member", 0
         return out, None, csv_members
@@ -141,8 +150,10 @@ def unpack(landing: DataFrame) -> DataFrame:
     return landing.select("path", "content").mapInPandas(_unpack_batches, UNPACKED_SCHEMA)
 
 
-def _typed(unpacked: DataFrame, segment: str, types: dict[str, str]) -> DataFrame:
-    rows = unpacked.where((F.col("kind") == KIND_ROW) & (segment_of("path") == segment))
+def _typed(unpacked: DataFrame, segment: str | None, types: dict[str, str]) -> DataFrame:
+    rows = unpacked.where(F.col("kind") == KIND_ROW)
+    if segment is not None:
+        rows = rows.where(segment_of("path") == segment)
     return rows.select(
         "path",
         "line",
@@ -151,14 +162,47 @@ def _typed(unpacked: DataFrame, segment: str, types: dict[str, str]) -> DataFram
     )
 
 
-def equity_lines(unpacked: DataFrame) -> DataFrame:
-    """Equity data lines: path, line, DATE and the typed equity fields."""
-    return _typed(unpacked, EQUITIES, EQUITY_TYPES)
+def equity_lines(unpacked: DataFrame, segment: str | None = EQUITIES) -> DataFrame:
+    """Equity data lines: path, line, DATE and the typed equity fields.
+
+    With ``segment=None`` every data line counts (a folder of equity files).
+    """
+    return _typed(unpacked, segment, EQUITY_TYPES)
 
 
-def derivative_lines(unpacked: DataFrame) -> DataFrame:
+def derivative_lines(unpacked: DataFrame, segment: str | None = DERIVATIVES) -> DataFrame:
     """Derivatives data lines: path, line, DATE and the typed derivatives fields."""
-    return _typed(unpacked, DERIVATIVES, DERIVATIVE_TYPES)
+    return _typed(unpacked, segment, DERIVATIVE_TYPES)
+
+
+def _csv_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for path, content in zip(batch["path"], batch["content"]):
+            name = posixpath.basename(path)
+            try:
+                rows = parse_csv(path, name, bytes(content).decode("utf-8-sig"))
+            except (UnicodeDecodeError, csv.Error) as e:
+                rec = _empty_record(KIND_REJECT, path)
+                rec["reason"] = f"unreadable file: {type(e).__name__}: {e}"
+                rows = [rec]
+            yield pd.DataFrame.from_records(rows, columns=UNPACKED_SCHEMA.fieldNames())
+
+
+def read_csv_folder(spark, folder: str) -> DataFrame:
+    """The long table of every ``*.csv`` file directly in ``folder`` (not recursive).
+
+    Each file is matched on its own header, so files of different column
+    orders read correctly in one scan; the session date comes from the file
+    name.  Take ``equity_lines(..., segment=None)`` or
+    ``derivative_lines(..., segment=None)`` of the result.
+    """
+    files = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", "*.csv")
+        .option("recursiveFileLookup", "false")
+        .load(folder)
+    )
+    return files.select("path", "content").mapInPandas(_csv_batches, UNPACKED_SCHEMA)
 
 
 def rejects(unpacked: DataFrame) -> DataFrame:
