@@ -197,3 +197,110 @@ SELECT p.file_name, p."DATE", p.rows::BIGINT AS rows, p.zero_volume::BIGINT AS z
        p.missing_values::BIGINT AS missing_values, (p.rows - d.n)::BIGINT AS repeated_rows,
        coalesce(m.multi_bar_symbols, 0)::BIGINT AS multi_bar_symbols
 FROM per_file p JOIN distinct_rows d USING (file_name) LEFT JOIN multi m USING (file_name)"""
+
+# The feature panel as a named expression, for statements built on it.
+_PANEL = f"WITH {CURRENT_ROWS},{OPEN_INTEREST},{LABELLED_BARS}, panel AS ({_FEATURES}) "
+
+# Option rows with a call or put code exactly as written, and their expiry date.
+_OPTIONS = """
+options AS (
+    SELECT *, try_strptime(EXPIRY_DT, '%d-%b-%Y')::DATE AS EXPIRY FROM fo
+    WHERE INSTRUMENT IN ('OPTIDX', 'OPTSTK') AND OPTION_TYP IN ('CE', 'PE')
+)"""
+
+# Per symbol: the size and spread of its overnight gaps in percent.
+GAP_STATS_SQL = _PANEL + """
+SELECT SYMBOL, count(*) AS rows, avg(GAP_PCT) AS mean_gap_pct, stddev_samp(GAP_PCT) AS stddev_gap_pct,
+       avg(abs(GAP_PCT)) AS mean_abs_gap_pct, min(GAP_PCT) AS min_gap_pct, max(GAP_PCT) AS max_gap_pct
+FROM panel GROUP BY SYMBOL"""
+
+_LABELS = "(VALUES ('FLAT'), ('GAP_DOWN'), ('GAP_UP')) AS l(GAP_LABEL)"
+
+# Market-wide label counts and mean gap per calendar month, all three labels.
+MONTHLY_GAP_SUMMARY_SQL = _PANEL + f"""
+, months AS (SELECT DISTINCT date_trunc('month', "DATE")::DATE AS month FROM panel)
+SELECT m.month, l.GAP_LABEL, count(p.SYMBOL)::BIGINT AS rows, avg(p.GAP_PCT) AS mean_gap_pct
+FROM months m CROSS JOIN {_LABELS}
+LEFT JOIN panel p ON date_trunc('month', p."DATE")::DATE = m.month AND p.GAP_LABEL = l.GAP_LABEL
+GROUP BY m.month, l.GAP_LABEL"""
+
+# Label shares by weekday of the session.
+WEEKDAY_GAP_PROFILE_SQL = _PANEL + f"""
+, days AS (SELECT isodow("DATE")::INT AS weekday, count(*) AS total FROM panel GROUP BY 1)
+SELECT d.weekday, l.GAP_LABEL, count(p.SYMBOL)::BIGINT AS rows, count(p.SYMBOL) / d.total AS share
+FROM days d CROSS JOIN {_LABELS}
+LEFT JOIN panel p ON isodow(p."DATE") = d.weekday AND p.GAP_LABEL = l.GAP_LABEL
+GROUP BY d.weekday, l.GAP_LABEL, d.total"""
+
+# Per session date, the ten largest overnight gaps in either direction.
+TOP_GAP_SESSIONS_SQL = _PANEL + """
+, ranked AS (
+    SELECT "DATE", row_number() OVER (PARTITION BY "DATE" ORDER BY abs(GAP_PCT) DESC, SYMBOL,
+           GAP_PCT, OPEN, CLOSE)::INT AS rank, SYMBOL, GAP_PCT, GAP_LABEL FROM panel
+)
+SELECT * FROM ranked WHERE rank <= 10"""
+
+# Call and put open interest and put/call ratio per symbol, session and expiry.
+OI_BY_EXPIRY_SQL = f"""WITH {CURRENT_ROWS},{_OPTIONS}
+SELECT SYMBOL, "DATE", EXPIRY,
+       coalesce(sum(CASE WHEN OPTION_TYP = 'CE' THEN OPEN_INT END), 0)::BIGINT AS CALL_OI,
+       coalesce(sum(CASE WHEN OPTION_TYP = 'PE' THEN OPEN_INT END), 0)::BIGINT AS PUT_OI,
+       coalesce(sum(CASE WHEN OPTION_TYP = 'PE' THEN OPEN_INT END), 0)::DOUBLE
+           / CASE WHEN coalesce(sum(CASE WHEN OPTION_TYP = 'CE' THEN OPEN_INT END), 0) = 0 THEN 1
+                  ELSE sum(CASE WHEN OPTION_TYP = 'CE' THEN OPEN_INT END) END AS PCR
+FROM options GROUP BY SYMBOL, "DATE", EXPIRY"""
+
+# The option chain: calls and puts of one strike side by side.
+OPTION_CHAIN_SQL = f"""WITH {CURRENT_ROWS},{_OPTIONS}
+SELECT SYMBOL, "DATE", EXPIRY, STRIKE_PR,
+       sum(CASE WHEN OPTION_TYP = 'CE' THEN OPEN_INT END)::BIGINT AS call_oi,
+       sum(CASE WHEN OPTION_TYP = 'PE' THEN OPEN_INT END)::BIGINT AS put_oi,
+       max(CASE WHEN OPTION_TYP = 'CE' THEN SETTLE_PR END) AS call_settle,
+       max(CASE WHEN OPTION_TYP = 'PE' THEN SETTLE_PR END) AS put_settle
+FROM options GROUP BY SYMBOL, "DATE", EXPIRY, STRIKE_PR"""
+
+# Per symbol, session and side: the strike with the most open interest.
+MAX_OI_STRIKES_SQL = f"""WITH {CURRENT_ROWS},{_OPTIONS},
+by_strike AS (
+    SELECT SYMBOL, "DATE", OPTION_TYP AS side, STRIKE_PR, sum(OPEN_INT) AS oi
+    FROM options GROUP BY SYMBOL, "DATE", OPTION_TYP, STRIKE_PR
+),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY SYMBOL, "DATE", side
+                                 ORDER BY oi DESC NULLS LAST, STRIKE_PR) AS k,
+           sum(oi) OVER (PARTITION BY SYMBOL, "DATE", side) AS total
+    FROM by_strike
+)
+SELECT SYMBOL, "DATE", side, STRIKE_PR + 0.0 AS strike, oi::BIGINT AS max_oi,
+       coalesce(total, 0)::BIGINT AS total_oi
+FROM ranked WHERE k = 1"""
+
+# Day-over-day change of call and put open interest per symbol.
+OI_DAY_CHANGE_SQL = f"""WITH {CURRENT_ROWS},{OPEN_INTEREST},
+changes AS (
+    SELECT SYMBOL, "DATE", lag("DATE") OVER w AS prev_date,
+           (CALL_OI - lag(CALL_OI) OVER w)::BIGINT AS call_change,
+           (PUT_OI - lag(PUT_OI) OVER w)::BIGINT AS put_change,
+           PCR - lag(PCR) OVER w AS pcr_change
+    FROM oi_ratio WINDOW w AS (PARTITION BY SYMBOL ORDER BY "DATE")
+)
+SELECT *, sign(call_change + put_change)::INT AS oi_direction FROM changes"""
+
+# Per stock and session, the nearest stock future against the equity close.
+FUTURES_BASIS_SQL = f"""WITH {CURRENT_ROWS},
+fut AS (
+    SELECT SYMBOL, "DATE", try_strptime(EXPIRY_DT, '%d-%b-%Y')::DATE AS EXPIRY, SETTLE_PR FROM fo
+    WHERE INSTRUMENT = 'FUTSTK' AND SETTLE_PR > 0
+),
+near AS (
+    SELECT SYMBOL, "DATE", EXPIRY, SETTLE_PR, row_number() OVER (
+        PARTITION BY SYMBOL, "DATE" ORDER BY EXPIRY, SETTLE_PR DESC) AS k
+    FROM fut WHERE EXPIRY >= "DATE"
+),
+bars AS (
+    SELECT SYMBOL, "DATE", max(CLOSE) AS CLOSE FROM eq WHERE SERIES = 'EQ' AND CLOSE > 0
+    GROUP BY SYMBOL, "DATE"
+)
+SELECT b.SYMBOL, b."DATE", b.CLOSE, n.EXPIRY, (n.EXPIRY - b."DATE")::INT AS days, n.SETTLE_PR,
+       n.SETTLE_PR - b.CLOSE AS basis, (n.SETTLE_PR - b.CLOSE) / b.CLOSE * 100 AS basis_pct
+FROM bars b JOIN near n ON b.SYMBOL = n.SYMBOL AND b."DATE" = n."DATE" AND n.k = 1"""

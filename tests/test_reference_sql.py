@@ -21,6 +21,15 @@ CASES = {
     "weekday_calendar": (landing.weekday_calendar, R.WEEKDAY_CALENDAR_SQL),
     "late_file_report": (quality.late_file_report, R.LATE_FILE_REPORT_SQL),
     "bar_quality_report": (quality.bar_quality_report, R.BAR_QUALITY_SQL),
+    "gap_stats_by_symbol": (analytics.gap_stats_by_symbol, R.GAP_STATS_SQL),
+    "monthly_gap_summary": (analytics.monthly_gap_summary, R.MONTHLY_GAP_SUMMARY_SQL),
+    "weekday_gap_profile": (analytics.weekday_gap_profile, R.WEEKDAY_GAP_PROFILE_SQL),
+    "top_gap_sessions": (analytics.top_gap_sessions, R.TOP_GAP_SESSIONS_SQL),
+    "oi_by_expiry": (analytics.oi_by_expiry, R.OI_BY_EXPIRY_SQL),
+    "option_chain_snapshot": (analytics.option_chain_snapshot, R.OPTION_CHAIN_SQL),
+    "max_oi_strikes": (analytics.max_oi_strikes_report, R.MAX_OI_STRIKES_SQL),
+    "oi_day_change": (analytics.oi_day_change_report, R.OI_DAY_CHANGE_SQL),
+    "futures_basis": (analytics.futures_basis, R.FUTURES_BASIS_SQL),
 }
 
 
