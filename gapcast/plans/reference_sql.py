@@ -67,7 +67,15 @@ bars AS (
                         TOTTRDVAL NULLS FIRST, LAST NULLS FIRST, PREVCLOSE NULLS FIRST,
                         TOTALTRADES NULLS FIRST, ISIN NULLS FIRST, TIMESTAMP NULLS FIRST,
                         file_name NULLS FIRST, landed_at NULLS FIRST
-           ) AS NEXT_OPEN
+           ) AS NEXT_OPEN,
+           lead("DATE") OVER (
+               PARTITION BY SYMBOL
+               ORDER BY "DATE", SERIES NULLS FIRST, OPEN NULLS FIRST, HIGH NULLS FIRST,
+                        LOW NULLS FIRST, CLOSE NULLS FIRST, TOTTRDQTY NULLS FIRST,
+                        TOTTRDVAL NULLS FIRST, LAST NULLS FIRST, PREVCLOSE NULLS FIRST,
+                        TOTALTRADES NULLS FIRST, ISIN NULLS FIRST, TIMESTAMP NULLS FIRST,
+                        file_name NULLS FIRST, landed_at NULLS FIRST
+           ) AS NEXT_DATE
     FROM eq
 ),
 gaps AS (
@@ -304,3 +312,86 @@ bars AS (
 SELECT b.SYMBOL, b."DATE", b.CLOSE, n.EXPIRY, (n.EXPIRY - b."DATE")::INT AS days, n.SETTLE_PR,
        n.SETTLE_PR - b.CLOSE AS basis, (n.SETTLE_PR - b.CLOSE) / b.CLOSE * 100 AS basis_pct
 FROM bars b JOIN near n ON b.SYMBOL = n.SYMBOL AND b."DATE" = n."DATE" AND n.k = 1"""
+
+_CORE = "(SELECT SYMBOL FROM watchlists WHERE list_name = 'core')"
+
+# The watchlist's newest-session bars with the nine model features present.
+LATEST_SESSION_FEATURES_SQL = f"""WITH {CURRENT_ROWS},{OPEN_INTEREST},
+wbars AS (
+    SELECT *, round_even(TOTTRDVAL / CASE WHEN TOTTRDQTY <> 0 THEN TOTTRDQTY::DOUBLE END * 100, 0)
+               / 100 + 0.0 AS VWAP
+    FROM eq WHERE SYMBOL IN {_CORE}
+)
+SELECT b.SYMBOL, b."DATE", b.OPEN, b.HIGH, b.LOW, b.CLOSE, b.VWAP, b.TOTTRDQTY, o.CALL_OI, o.PUT_OI, o.PCR
+FROM wbars b JOIN oi_ratio o ON b.SYMBOL = o.SYMBOL AND b."DATE" = o."DATE"
+WHERE b."DATE" = (SELECT max("DATE") FROM wbars)
+  AND b.OPEN IS NOT NULL AND b.HIGH IS NOT NULL AND b.LOW IS NOT NULL AND b.CLOSE IS NOT NULL
+  AND b.VWAP IS NOT NULL AND b.TOTTRDQTY IS NOT NULL"""
+
+# Per symbol, the longest run of consecutive sessions with the same gap label.
+GAP_STREAKS_SQL = _PANEL + """
+, marked AS (
+    SELECT SYMBOL, GAP_LABEL, "DATE", row_number() OVER w AS pos,
+           CASE WHEN GAP_LABEL = lag(GAP_LABEL) OVER w THEN 0 ELSE 1 END AS change
+    FROM panel WINDOW w AS (PARTITION BY SYMBOL ORDER BY "DATE", OPEN, HIGH, LOW, CLOSE, TOTTRDQTY)
+),
+numbered AS (
+    SELECT *, sum(change) OVER (PARTITION BY SYMBOL ORDER BY pos ROWS UNBOUNDED PRECEDING) AS run
+    FROM marked
+),
+runs AS (
+    SELECT SYMBOL, run, min(GAP_LABEL) AS label, count(*) AS length, arg_min("DATE", pos) AS start_date
+    FROM numbered GROUP BY SYMBOL, run
+),
+best AS (SELECT *, row_number() OVER (PARTITION BY SYMBOL ORDER BY length DESC, run) AS k FROM runs)
+SELECT SYMBOL, label, length::BIGINT AS length, start_date FROM best WHERE k = 1"""
+
+# Label mix by how many calendar days the overnight gap spans.
+GAP_SPAN_PROFILE_SQL = f"""WITH {CURRENT_ROWS},{OPEN_INTEREST},{LABELLED_BARS}
+SELECT (b.NEXT_DATE - b."DATE")::INT AS span_days, b.GAP_LABEL, count(*) AS rows,
+       avg(abs(b.GAP_PCT)) AS mean_abs_gap_pct
+FROM labelled b JOIN oi_ratio o ON b.SYMBOL = o.SYMBOL AND b."DATE" = o."DATE"
+WHERE b.OPEN IS NOT NULL AND b.HIGH IS NOT NULL AND b.LOW IS NOT NULL AND b.CLOSE IS NOT NULL
+  AND b.VWAP IS NOT NULL AND b.TOTTRDQTY IS NOT NULL AND b.NEXT_OPEN IS NOT NULL
+  AND b.GAP IS NOT NULL AND b.GAP_PCT IS NOT NULL
+GROUP BY 1, 2"""
+
+# How next-session gaps split by put/call-ratio regime (below 0.8, above 1.2).
+PCR_REGIME_OUTCOMES_SQL = _PANEL + f"""
+, tagged AS (
+    SELECT CASE WHEN PCR < 0.8 THEN 'low' WHEN PCR > 1.2 THEN 'high' ELSE 'neutral' END AS regime,
+           GAP_LABEL FROM panel
+),
+regimes AS (SELECT * FROM (VALUES ('low'), ('neutral'), ('high')) AS r(regime)),
+cells AS (
+    SELECT r.regime, l.GAP_LABEL, (SELECT count(*) FROM tagged t
+                                   WHERE t.regime = r.regime AND t.GAP_LABEL = l.GAP_LABEL) AS rows,
+           (SELECT count(*) FROM tagged t WHERE t.regime = r.regime) AS regime_rows
+    FROM regimes r CROSS JOIN {_LABELS}
+)
+SELECT regime, GAP_LABEL, rows::BIGINT AS rows,
+       CASE WHEN regime_rows = 0 THEN NULL ELSE rows / regime_rows END AS share
+FROM cells"""
+
+# Label mix of the market-wide panel for flat bands of 0.1 to 1.0 percent.
+LABEL_THRESHOLD_SENSITIVITY_SQL = _PANEL + f"""
+, thresholds AS (SELECT i / 10 AS threshold FROM range(1, 11) t(i))
+SELECT t.threshold, l.GAP_LABEL AS label, count(p.GAP_PCT)::BIGINT AS rows
+FROM thresholds t CROSS JOIN {_LABELS}
+LEFT JOIN panel p ON (CASE WHEN p.GAP_PCT > t.threshold THEN 'GAP_UP'
+                           WHEN p.GAP_PCT < -t.threshold THEN 'GAP_DOWN' ELSE 'FLAT' END) = l.GAP_LABEL
+GROUP BY t.threshold, l.GAP_LABEL"""
+
+# The gap model's class codes: labels present in the training set, ascending.
+LABEL_DICTIONARY_SQL = _PANEL + f"""
+SELECT (row_number() OVER (ORDER BY GAP_LABEL) - 1)::INT AS code, GAP_LABEL AS label
+FROM (SELECT DISTINCT GAP_LABEL FROM panel WHERE SYMBOL IN {_CORE})"""
+
+# The model input: the nine features as one ordered array and the label code.
+FEATURE_VECTORS_SQL = _PANEL + f"""
+, train AS (SELECT * FROM panel WHERE SYMBOL IN {_CORE}),
+codes AS (SELECT GAP_LABEL, (row_number() OVER (ORDER BY GAP_LABEL) - 1)::INT AS code
+          FROM (SELECT DISTINCT GAP_LABEL FROM train))
+SELECT SYMBOL, "DATE", [OPEN, HIGH, LOW, CLOSE, VWAP, TOTTRDQTY::DOUBLE, CALL_OI::DOUBLE,
+       PUT_OI::DOUBLE, PCR] AS features, code AS label
+FROM train JOIN codes USING (GAP_LABEL)"""

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from gapcast.plans import analytics, features, landing, quality
+from gapcast.plans import analytics, features, landing, model, quality
 from gapcast.plans import reference_sql as R
 from tests.compare import assert_same_rows, duck, rows_of_spark, rows_of_sql
 
@@ -30,6 +30,14 @@ CASES = {
     "max_oi_strikes": (analytics.max_oi_strikes_report, R.MAX_OI_STRIKES_SQL),
     "oi_day_change": (analytics.oi_day_change_report, R.OI_DAY_CHANGE_SQL),
     "futures_basis": (analytics.futures_basis, R.FUTURES_BASIS_SQL),
+    "latest_session_features": (features.latest_features, R.LATEST_SESSION_FEATURES_SQL),
+    "gap_streaks": (analytics.gap_streaks, R.GAP_STREAKS_SQL),
+    "gap_span_profile": (analytics.gap_span_profile, R.GAP_SPAN_PROFILE_SQL),
+    "pcr_regime_outcomes": (analytics.pcr_regime_outcomes, R.PCR_REGIME_OUTCOMES_SQL),
+    "label_threshold_sensitivity": (analytics.label_threshold_sensitivity,
+                                    R.LABEL_THRESHOLD_SENSITIVITY_SQL),
+    "label_dictionary": (model.label_dictionary, R.LABEL_DICTIONARY_SQL),
+    "feature_vectors": (model.feature_vectors, R.FEATURE_VECTORS_SQL),
 }
 
 
