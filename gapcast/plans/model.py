@@ -30,8 +30,9 @@ LABEL = "GAP_LABEL"
 ROW_KEYS = ["SYMBOL", "DATE"]
 FIT_ORDER = [*ROW_KEYS, *MODEL_FEATURES]
 
-# Rows of a symbol in persistence order.
-PERSISTENCE_ORDER = ["DATE", "OPEN", "HIGH", "LOW", "CLOSE", "TOTTRDQTY"]
+# Rows of a symbol in persistence order; NEXT_OPEN and GAP_LABEL only break
+# ties between repeated bars, so the forecast does not depend on row order.
+PERSISTENCE_ORDER = ["DATE", "OPEN", "HIGH", "LOW", "CLOSE", "TOTTRDQTY", "NEXT_OPEN", "GAP_LABEL"]
 
 REPORT_LABELS = [GAP_UP, GAP_DOWN, FLAT]
 

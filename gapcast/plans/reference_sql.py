@@ -333,7 +333,8 @@ GAP_STREAKS_SQL = _PANEL + """
 , marked AS (
     SELECT SYMBOL, GAP_LABEL, "DATE", row_number() OVER w AS pos,
            CASE WHEN GAP_LABEL = lag(GAP_LABEL) OVER w THEN 0 ELSE 1 END AS change
-    FROM panel WINDOW w AS (PARTITION BY SYMBOL ORDER BY "DATE", OPEN, HIGH, LOW, CLOSE, TOTTRDQTY)
+    FROM panel WINDOW w AS (PARTITION BY SYMBOL ORDER BY "DATE", OPEN, HIGH, LOW, CLOSE, TOTTRDQTY,
+                                                         NEXT_OPEN, GAP_LABEL)
 ),
 numbered AS (
     SELECT *, sum(change) OVER (PARTITION BY SYMBOL ORDER BY pos ROWS UNBOUNDED PRECEDING) AS run
@@ -395,3 +396,106 @@ codes AS (SELECT GAP_LABEL, (row_number() OVER (ORDER BY GAP_LABEL) - 1)::INT AS
 SELECT SYMBOL, "DATE", [OPEN, HIGH, LOW, CLOSE, VWAP, TOTTRDQTY::DOUBLE, CALL_OI::DOUBLE,
        PUT_OI::DOUBLE, PCR] AS features, code AS label
 FROM train JOIN codes USING (GAP_LABEL)"""
+
+# Current derivatives rows as written (no NaN cleaning), for defect counts.
+_RAW_FO = f"""
+raw_fo AS (
+    SELECT f.*, {_FILE_DATE.replace('file_name', 'f.file_name')} AS "DATE"
+    FROM fo_bhav f JOIN fo_latest l ON f.file_name = l.file_name AND f.landed_at = l.landed_at
+)"""
+
+# Per current derivatives file: unknown codes, missing open interest, exact repeats.
+CONTRACT_QUALITY_SQL = f"""WITH {CURRENT_ROWS},{_RAW_FO},
+per_file AS (
+    SELECT file_name, "DATE", count(*) AS rows,
+           count(*) FILTER (WHERE INSTRUMENT IS NULL
+                            OR INSTRUMENT NOT IN ('FUTIDX', 'FUTSTK', 'OPTIDX', 'OPTSTK')) AS unknown_instrument,
+           count(*) FILTER (WHERE INSTRUMENT IN ('OPTIDX', 'OPTSTK')
+                            AND (OPTION_TYP IS NULL OR OPTION_TYP NOT IN ('CE', 'PE'))) AS unknown_option_type,
+           count(*) FILTER (WHERE OPEN_INT IS NULL) AS missing_open_interest
+    FROM raw_fo GROUP BY file_name, "DATE"
+),
+distinct_rows AS (
+    SELECT file_name, count(*) AS n FROM (
+        SELECT DISTINCT * EXCLUDE (landed_at) FROM raw_fo
+    ) GROUP BY file_name
+)
+SELECT p.file_name, p."DATE", p.rows::BIGINT AS rows, p.unknown_instrument::BIGINT AS unknown_instrument,
+       p.unknown_option_type::BIGINT AS unknown_option_type,
+       p.missing_open_interest::BIGINT AS missing_open_interest, (p.rows - d.n)::BIGINT AS repeated_rows
+FROM per_file p JOIN distinct_rows d USING (file_name)"""
+
+# Equity bars whose high, low, open and close contradict each other.
+PRICE_SANITY_SQL = f"""WITH {CURRENT_ROWS}
+SELECT SYMBOL, "DATE", SERIES, OPEN, HIGH, LOW, CLOSE FROM eq
+WHERE OPEN IS NOT NULL AND HIGH IS NOT NULL AND LOW IS NOT NULL AND CLOSE IS NOT NULL
+  AND (HIGH < LOW OR HIGH < OPEN OR HIGH < CLOSE OR LOW > OPEN OR LOW > CLOSE)"""
+
+# Daily files whose printed TIMESTAMP differs from the date in their name.
+FILE_DATE_MISMATCH_SQL = f"""WITH rows AS (
+    SELECT 'eq_bhav' AS source_table, file_name, TIMESTAMP FROM eq_bhav WHERE file_name LIKE '%.csv'
+    UNION ALL
+    SELECT 'fo_bhav', file_name, TIMESTAMP FROM fo_bhav WHERE file_name LIKE '%.csv'
+),
+dated AS (
+    SELECT *, {_FILE_DATE} AS file_date, try_strptime(TIMESTAMP, '%d-%b-%Y')::DATE AS printed FROM rows
+)
+SELECT source_table, file_name, file_date, count(*)::BIGINT AS rows,
+       coalesce(list_sort(list_distinct(list(printed))), []) AS printed_dates
+FROM dated WHERE printed IS NULL OR printed IS DISTINCT FROM file_date
+GROUP BY source_table, file_name, file_date"""
+
+# Per symbol: bars, bars reaching the market-wide panel and why the others dropped.
+DROPPED_BAR_REASONS_SQL = f"""WITH {CURRENT_ROWS},{OPEN_INTEREST},{LABELLED_BARS},
+flags AS (
+    SELECT b.SYMBOL, b.NEXT_OPEN IS NULL AS no_next_open, b.VWAP IS NULL AS no_vwap,
+           o.SYMBOL IS NULL AS no_open_interest,
+           (b.OPEN IS NULL OR b.HIGH IS NULL OR b.LOW IS NULL OR b.CLOSE IS NULL) AS missing_price
+    FROM labelled b LEFT JOIN oi o ON b.SYMBOL = o.SYMBOL AND b."DATE" = o."DATE"
+)
+SELECT SYMBOL, count(*) AS bars,
+       count(*) FILTER (WHERE NOT (no_next_open OR no_vwap OR no_open_interest OR missing_price)) AS kept,
+       count(*) FILTER (WHERE no_next_open) AS no_next_open, count(*) FILTER (WHERE no_vwap) AS no_vwap,
+       count(*) FILTER (WHERE no_open_interest) AS no_open_interest,
+       count(*) FILTER (WHERE missing_price) AS missing_price
+FROM flags GROUP BY SYMBOL"""
+
+# Current equity rows as typed, dated bars with their volume-weighted price.
+EQUITY_BAR_LOAD_SQL = f"""WITH {CURRENT_ROWS}
+SELECT "DATE", SYMBOL, SERIES, OPEN, HIGH, LOW, CLOSE, TOTTRDQTY, TOTTRDVAL,
+       round_even(TOTTRDVAL / CASE WHEN TOTTRDQTY <> 0 THEN TOTTRDQTY::DOUBLE END * 100, 0) / 100 + 0.0
+           AS VWAP, file_name, landed_at
+FROM eq"""
+
+# Current derivatives rows, typed and dated, codes as written.
+DERIVATIVE_CONTRACT_LOAD_SQL = f"""WITH {CURRENT_ROWS}
+SELECT "DATE", INSTRUMENT, SYMBOL, try_strptime(EXPIRY_DT, '%d-%b-%Y')::DATE AS EXPIRY,
+       CASE WHEN isnan(STRIKE_PR) THEN NULL ELSE STRIKE_PR END AS STRIKE_PR, OPTION_TYP, CONTRACTS,
+       CASE WHEN isnan(SETTLE_PR) THEN NULL ELSE SETTLE_PR END AS SETTLE_PR, OPEN_INT, CHG_IN_OI,
+       file_name, landed_at
+FROM fo"""
+
+# Confusion counts of the persistence forecast over the watchlist's training rows.
+BASELINE_CONFUSION_SQL = _PANEL + f"""
+, pairs AS (
+    SELECT GAP_LABEL AS actual, lag(GAP_LABEL) OVER (
+        PARTITION BY SYMBOL ORDER BY "DATE", OPEN, HIGH, LOW, CLOSE, TOTTRDQTY, NEXT_OPEN, GAP_LABEL)
+        AS predicted
+    FROM panel WHERE SYMBOL IN {_CORE}
+),
+seen AS (SELECT actual AS l FROM pairs WHERE predicted IS NOT NULL
+         UNION SELECT predicted FROM pairs WHERE predicted IS NOT NULL)
+SELECT a.l AS actual, p.l AS predicted,
+       (SELECT count(*) FROM pairs x WHERE x.actual = a.l AND x.predicted = p.l)::BIGINT AS n
+FROM seen a CROSS JOIN seen p"""
+
+# Per watchlist entry: how much data exists for its exact symbol text.
+WATCHLIST_COVERAGE_SQL = _PANEL + """
+, entries AS (SELECT list_name, SYMBOL, count(*) AS entries FROM watchlists GROUP BY 1, 2),
+bar_days AS (SELECT SYMBOL, count(DISTINCT "DATE") AS n FROM eq GROUP BY 1),
+oi_days AS (SELECT SYMBOL, count(*) AS n FROM oi GROUP BY 1),
+feature_rows AS (SELECT SYMBOL, count(*) AS n FROM panel GROUP BY 1)
+SELECT e.list_name, e.SYMBOL, e.entries::BIGINT AS entries, coalesce(b.n, 0)::BIGINT AS bar_days,
+       coalesce(o.n, 0)::BIGINT AS oi_days, coalesce(f.n, 0)::BIGINT AS feature_rows
+FROM entries e LEFT JOIN bar_days b USING (SYMBOL) LEFT JOIN oi_days o USING (SYMBOL)
+LEFT JOIN feature_rows f USING (SYMBOL)"""

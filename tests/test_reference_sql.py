@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from gapcast.plans import analytics, features, landing, model, quality
+from gapcast.plans import analytics, features, landing, loads, model, quality
 from gapcast.plans import reference_sql as R
 from tests.compare import assert_same_rows, duck, rows_of_spark, rows_of_sql
 
@@ -38,6 +38,14 @@ CASES = {
                                     R.LABEL_THRESHOLD_SENSITIVITY_SQL),
     "label_dictionary": (model.label_dictionary, R.LABEL_DICTIONARY_SQL),
     "feature_vectors": (model.feature_vectors, R.FEATURE_VECTORS_SQL),
+    "contract_quality_report": (quality.contract_quality_report, R.CONTRACT_QUALITY_SQL),
+    "price_sanity_violations": (quality.price_sanity_violations, R.PRICE_SANITY_SQL),
+    "file_date_mismatch": (quality.file_date_mismatch, R.FILE_DATE_MISMATCH_SQL),
+    "dropped_bar_reasons": (quality.dropped_bar_reasons, R.DROPPED_BAR_REASONS_SQL),
+    "equity_bar_load": (loads.equity_bar_load, R.EQUITY_BAR_LOAD_SQL),
+    "derivative_contract_load": (loads.derivative_contract_load, R.DERIVATIVE_CONTRACT_LOAD_SQL),
+    "baseline_confusion_matrix": (model.baseline_confusion_matrix, R.BASELINE_CONFUSION_SQL),
+    "watchlist_coverage": (quality.watchlist_coverage, R.WATCHLIST_COVERAGE_SQL),
 }
 
 
