@@ -499,3 +499,112 @@ SELECT e.list_name, e.SYMBOL, e.entries::BIGINT AS entries, coalesce(b.n, 0)::BI
        coalesce(o.n, 0)::BIGINT AS oi_days, coalesce(f.n, 0)::BIGINT AS feature_rows
 FROM entries e LEFT JOIN bar_days b USING (SYMBOL) LEFT JOIN oi_days o USING (SYMBOL)
 LEFT JOIN feature_rows f USING (SYMBOL)"""
+
+# Per-class precision, recall, f1 and support of the persistence forecast.
+BASELINE_CLASS_REPORT_SQL = f"""WITH conf AS ({BASELINE_CONFUSION_SQL}),
+totals AS (
+    SELECT l.actual AS label,
+           (SELECT sum(n) FROM conf c WHERE c.actual = l.actual AND c.predicted = l.actual) AS tp,
+           (SELECT sum(n) FROM conf c WHERE c.predicted = l.actual) AS predicted,
+           (SELECT sum(n) FROM conf c WHERE c.actual = l.actual) AS actual
+    FROM (SELECT DISTINCT actual FROM conf) l
+)
+SELECT label,
+       CASE WHEN predicted = 0 THEN 0.0 ELSE tp / predicted END AS precision,
+       CASE WHEN actual = 0 THEN 0.0 ELSE tp / actual END AS recall,
+       CASE WHEN predicted + actual = 0 THEN 0.0 ELSE 2 * tp / (predicted + actual) END AS f1,
+       actual::BIGINT AS support
+FROM totals"""
+
+# Accuracy and the macro and support-weighted means of the persistence forecast.
+BASELINE_REPORT_SUMMARY_SQL = f"""WITH conf AS ({BASELINE_CONFUSION_SQL}),
+report AS ({BASELINE_CLASS_REPORT_SQL}),
+m AS (
+    SELECT (SELECT sum(n) FROM conf)::DOUBLE AS rows,
+           (SELECT sum(n) FILTER (WHERE actual = predicted) FROM conf) / (SELECT sum(n) FROM conf) AS accuracy,
+           avg(precision) AS macro_precision, avg(recall) AS macro_recall, avg(f1) AS macro_f1,
+           sum(precision * support) / sum(support) AS weighted_precision,
+           sum(recall * support) / sum(support) AS weighted_recall,
+           sum(f1 * support) / sum(support) AS weighted_f1
+    FROM report
+)
+UNPIVOT m ON rows, accuracy, macro_precision, macro_recall, macro_f1, weighted_precision,
+             weighted_recall, weighted_f1 INTO NAME metric VALUE value"""
+
+# The pre-open bias model's classes, codes and labelled training rows.
+SIGNAL_MODEL_CLASSES_SQL = """
+WITH distinct_signals AS (SELECT DISTINCT ON (signal_id) * FROM signals),
+train AS (
+    SELECT * FROM distinct_signals
+    WHERE bias_label IS NOT NULL AND NOT coalesce(isnan(oi_change), true)
+      AND NOT coalesce(isnan(iv_change), true) AND NOT coalesce(isnan(pcr), true)
+      AND NOT coalesce(isnan(sgx_nifty_diff), true) AND NOT coalesce(isnan(dow_futures), true)
+      AND NOT coalesce(isnan(price_vs_cpr), true)
+)
+SELECT (row_number() OVER (ORDER BY bias_label) - 1)::INT AS code, bias_label AS label,
+       count(*)::BIGINT AS training_rows
+FROM train GROUP BY bias_label"""
+
+# Symbols written in several ways that differ only in case or outer spaces.
+SYMBOL_TEXT_VARIANTS_SQL = """
+WITH texts AS (
+    SELECT SYMBOL FROM eq_bhav UNION ALL SELECT SYMBOL FROM fo_bhav
+    UNION ALL SELECT SYMBOL FROM watchlists
+),
+normalized AS (
+    SELECT SYMBOL, upper(regexp_replace(SYMBOL, '^\\s+|\\s+$', '', 'g')) AS normalized
+    FROM texts WHERE SYMBOL IS NOT NULL
+)
+SELECT normalized, list_sort(list(DISTINCT SYMBOL)) AS variants,
+       count(*) FILTER (WHERE SYMBOL <> normalized)::BIGINT AS rows
+FROM normalized GROUP BY normalized HAVING count(DISTINCT SYMBOL) >= 2"""
+
+# Symbol-sessions with more than one equity bar.
+DUPLICATE_BAR_DAYS_SQL = f"""WITH {CURRENT_ROWS}
+SELECT SYMBOL, "DATE", count(*)::BIGINT AS bars,
+       list_sort(list(SERIES), 'ASC', 'NULLS FIRST') AS series,
+       count(DISTINCT (SERIES, OPEN, HIGH, LOW, CLOSE, LAST, PREVCLOSE, TOTTRDQTY, TOTTRDVAL,
+                       TIMESTAMP, TOTALTRADES, ISIN, file_name, landed_at)) = 1 AS identical
+FROM eq GROUP BY SYMBOL, "DATE" HAVING count(*) >= 2"""
+
+# Per symbol: first and last session and the weekdays without a bar.
+SESSION_GAPS_SQL = f"""WITH {CURRENT_ROWS},
+days AS (SELECT DISTINCT SYMBOL, "DATE" FROM eq),
+spans AS (
+    SELECT SYMBOL, "DATE", lag("DATE") OVER (PARTITION BY SYMBOL ORDER BY "DATE") AS prev FROM days
+),
+between_days AS (
+    SELECT s.SYMBOL, s."DATE",
+           (SELECT count(*) FROM range(s.prev + INTERVAL 1 DAY, s."DATE", INTERVAL 1 DAY) t(d)
+            WHERE isodow(d) <= 5) AS span
+    FROM spans s WHERE s.prev IS NOT NULL
+),
+per_symbol AS (
+    SELECT SYMBOL, min("DATE") AS first_date, max("DATE") AS last_date, count(*) AS sessions,
+           count(*) FILTER (WHERE isodow("DATE") <= 5) AS weekday_sessions
+    FROM days GROUP BY SYMBOL
+)
+SELECT p.SYMBOL, p.first_date, p.last_date, p.sessions::BIGINT AS sessions,
+       ((SELECT count(*) FROM range(p.first_date, p.last_date + INTERVAL 1 DAY, INTERVAL 1 DAY) t(d)
+         WHERE isodow(d) <= 5) - p.weekday_sessions)::BIGINT AS missing_weekdays,
+       coalesce((SELECT max(span) FROM between_days b WHERE b.SYMBOL = p.SYMBOL), 0)::BIGINT AS longest_span
+FROM per_symbol p"""
+
+# The expected archive path per backfill weekday and segment, and whether it landed.
+ARCHIVE_MANIFEST_SQL = f"""WITH calendar AS ({WEEKDAY_CALENDAR_SQL}),
+expected AS (
+    SELECT "DATE", 'EQUITIES' AS segment,
+           'EQUITIES/' || strftime("DATE", '%Y') || '/' || upper(strftime("DATE", '%b')) || '/cm'
+           || strftime("DATE", '%d') || upper(strftime("DATE", '%b')) || strftime("DATE", '%Y')
+           || 'bhav.csv.zip' AS path
+    FROM calendar
+    UNION ALL
+    SELECT "DATE", 'DERIVATIVES',
+           'DERIVATIVES/' || strftime("DATE", '%Y') || '/' || upper(strftime("DATE", '%b')) || '/fo'
+           || strftime("DATE", '%d') || upper(strftime("DATE", '%b')) || strftime("DATE", '%Y')
+           || 'bhav.csv.zip'
+    FROM calendar
+)
+SELECT "DATE", segment, path,
+       EXISTS (SELECT 1 FROM landing_files l WHERE l.path LIKE '%/' || e.path) AS landed
+FROM expected e"""

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from gapcast.plans import analytics, features, landing, loads, model, quality
+from gapcast.plans import analytics, features, landing, loads, model, quality, signals
 from gapcast.plans import reference_sql as R
 from tests.compare import assert_same_rows, duck, rows_of_spark, rows_of_sql
 
@@ -46,6 +46,13 @@ CASES = {
     "derivative_contract_load": (loads.derivative_contract_load, R.DERIVATIVE_CONTRACT_LOAD_SQL),
     "baseline_confusion_matrix": (model.baseline_confusion_matrix, R.BASELINE_CONFUSION_SQL),
     "watchlist_coverage": (quality.watchlist_coverage, R.WATCHLIST_COVERAGE_SQL),
+    "baseline_class_report": (model.baseline_class_report, R.BASELINE_CLASS_REPORT_SQL),
+    "baseline_report_summary": (model.baseline_report_summary, R.BASELINE_REPORT_SUMMARY_SQL),
+    "signal_model_training": (signals.signal_model_training, R.SIGNAL_MODEL_CLASSES_SQL),
+    "symbol_text_variants": (quality.symbol_text_variants, R.SYMBOL_TEXT_VARIANTS_SQL),
+    "duplicate_bar_days": (quality.duplicate_bar_days, R.DUPLICATE_BAR_DAYS_SQL),
+    "session_gaps_per_symbol": (quality.session_gaps_per_symbol, R.SESSION_GAPS_SQL),
+    "archive_manifest": (landing.archive_manifest, R.ARCHIVE_MANIFEST_SQL),
 }
 
 
