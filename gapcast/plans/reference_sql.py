@@ -11,7 +11,9 @@ current deliveries, dated rows, bars, open-interest totals.
 _FILE_DATE = "try_strptime(substr(file_name, 3, 9), '%d%b%Y')::DATE"
 
 # Current equity and derivatives file rows: '.csv' names, latest delivery,
-# repeats kept, NaN as NULL, dated by file name.
+# repeats kept, NaN as NULL, dated by file name.  NaN is recognised by its text
+# form: DuckDB folds isnan() of a Parquet column to false in some projections
+# when the column's statistics carry no NaN.
 CURRENT_ROWS = f"""
 eq_latest AS (
     SELECT file_name, max(landed_at) AS landed_at FROM eq_bhav
@@ -19,14 +21,14 @@ eq_latest AS (
 ),
 eq AS (
     SELECT e.SYMBOL, e.SERIES,
-           CASE WHEN isnan(e.OPEN) THEN NULL ELSE e.OPEN END AS OPEN,
-           CASE WHEN isnan(e.HIGH) THEN NULL ELSE e.HIGH END AS HIGH,
-           CASE WHEN isnan(e.LOW) THEN NULL ELSE e.LOW END AS LOW,
-           CASE WHEN isnan(e.CLOSE) THEN NULL ELSE e.CLOSE END AS CLOSE,
-           CASE WHEN isnan(e.LAST) THEN NULL ELSE e.LAST END AS LAST,
-           CASE WHEN isnan(e.PREVCLOSE) THEN NULL ELSE e.PREVCLOSE END AS PREVCLOSE,
+           CASE WHEN e.OPEN::VARCHAR IN ('nan', '-nan') THEN NULL ELSE e.OPEN END AS OPEN,
+           CASE WHEN e.HIGH::VARCHAR IN ('nan', '-nan') THEN NULL ELSE e.HIGH END AS HIGH,
+           CASE WHEN e.LOW::VARCHAR IN ('nan', '-nan') THEN NULL ELSE e.LOW END AS LOW,
+           CASE WHEN e.CLOSE::VARCHAR IN ('nan', '-nan') THEN NULL ELSE e.CLOSE END AS CLOSE,
+           CASE WHEN e.LAST::VARCHAR IN ('nan', '-nan') THEN NULL ELSE e.LAST END AS LAST,
+           CASE WHEN e.PREVCLOSE::VARCHAR IN ('nan', '-nan') THEN NULL ELSE e.PREVCLOSE END AS PREVCLOSE,
            e.TOTTRDQTY,
-           CASE WHEN isnan(e.TOTTRDVAL) THEN NULL ELSE e.TOTTRDVAL END AS TOTTRDVAL,
+           CASE WHEN e.TOTTRDVAL::VARCHAR IN ('nan', '-nan') THEN NULL ELSE e.TOTTRDVAL END AS TOTTRDVAL,
            e.TIMESTAMP, e.TOTALTRADES, e.ISIN, e.file_name, e.landed_at,
            {_FILE_DATE.replace('file_name', 'e.file_name')} AS "DATE"
     FROM eq_bhav e JOIN eq_latest l ON e.file_name = l.file_name AND e.landed_at = l.landed_at
@@ -182,11 +184,14 @@ raw_eq AS (
 per_file AS (
     SELECT file_name, "DATE", count(*) AS rows,
            count(*) FILTER (WHERE TOTTRDQTY = 0 AND TOTTRDVAL = 0) AS zero_volume,
-           count(*) FILTER (WHERE TOTTRDQTY = 0 AND TOTTRDVAL > 0 AND NOT isnan(TOTTRDVAL))
-               AS value_without_volume,
-           count(*) FILTER (WHERE OPEN IS NULL OR isnan(OPEN) OR HIGH IS NULL OR isnan(HIGH)
-               OR LOW IS NULL OR isnan(LOW) OR CLOSE IS NULL OR isnan(CLOSE)
-               OR TOTTRDQTY IS NULL OR TOTTRDVAL IS NULL OR isnan(TOTTRDVAL)) AS missing_values
+           count(*) FILTER (WHERE TOTTRDQTY = 0 AND TOTTRDVAL > 0
+                            AND NOT TOTTRDVAL::VARCHAR IN ('nan', '-nan')) AS value_without_volume,
+           count(*) FILTER (WHERE OPEN IS NULL OR OPEN::VARCHAR IN ('nan', '-nan')
+               OR HIGH IS NULL OR HIGH::VARCHAR IN ('nan', '-nan')
+               OR LOW IS NULL OR LOW::VARCHAR IN ('nan', '-nan')
+               OR CLOSE IS NULL OR CLOSE::VARCHAR IN ('nan', '-nan')
+               OR TOTTRDQTY IS NULL OR TOTTRDVAL IS NULL
+               OR TOTTRDVAL::VARCHAR IN ('nan', '-nan')) AS missing_values
     FROM raw_eq GROUP BY file_name, "DATE"
 ),
 distinct_rows AS (
@@ -470,8 +475,8 @@ FROM eq"""
 # Current derivatives rows, typed and dated, codes as written.
 DERIVATIVE_CONTRACT_LOAD_SQL = f"""WITH {CURRENT_ROWS}
 SELECT "DATE", INSTRUMENT, SYMBOL, try_strptime(EXPIRY_DT, '%d-%b-%Y')::DATE AS EXPIRY,
-       CASE WHEN isnan(STRIKE_PR) THEN NULL ELSE STRIKE_PR END AS STRIKE_PR, OPTION_TYP, CONTRACTS,
-       CASE WHEN isnan(SETTLE_PR) THEN NULL ELSE SETTLE_PR END AS SETTLE_PR, OPEN_INT, CHG_IN_OI,
+       CASE WHEN STRIKE_PR::VARCHAR IN ('nan', '-nan') THEN NULL ELSE STRIKE_PR END AS STRIKE_PR, OPTION_TYP, CONTRACTS,
+       CASE WHEN SETTLE_PR::VARCHAR IN ('nan', '-nan') THEN NULL ELSE SETTLE_PR END AS SETTLE_PR, OPEN_INT, CHG_IN_OI,
        file_name, landed_at
 FROM fo"""
 
@@ -536,10 +541,13 @@ SIGNAL_MODEL_CLASSES_SQL = """
 WITH distinct_signals AS (SELECT DISTINCT ON (signal_id) * FROM signals),
 train AS (
     SELECT * FROM distinct_signals
-    WHERE bias_label IS NOT NULL AND NOT coalesce(isnan(oi_change), true)
-      AND NOT coalesce(isnan(iv_change), true) AND NOT coalesce(isnan(pcr), true)
-      AND NOT coalesce(isnan(sgx_nifty_diff), true) AND NOT coalesce(isnan(dow_futures), true)
-      AND NOT coalesce(isnan(price_vs_cpr), true)
+    WHERE bias_label IS NOT NULL
+      AND NOT coalesce(oi_change::VARCHAR IN ('nan', '-nan'), true)
+      AND NOT coalesce(iv_change::VARCHAR IN ('nan', '-nan'), true)
+      AND NOT coalesce(pcr::VARCHAR IN ('nan', '-nan'), true)
+      AND NOT coalesce(sgx_nifty_diff::VARCHAR IN ('nan', '-nan'), true)
+      AND NOT coalesce(dow_futures::VARCHAR IN ('nan', '-nan'), true)
+      AND NOT coalesce(price_vs_cpr::VARCHAR IN ('nan', '-nan'), true)
 )
 SELECT (row_number() OVER (ORDER BY bias_label) - 1)::INT AS code, bias_label AS label,
        count(*)::BIGINT AS training_rows
