@@ -110,6 +110,16 @@ def archive_ingest(spark: SparkSession, folder: str, out: str | None = None) ->
     return archive_outputs(spark, folder, out)["equity"]
 
 
+def archive_derivative_lines(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Derivatives data lines of all landed archives, typed like the equity lines."""
+    return archive_outputs(spark, folder, out)["derivatives"]
+
+
+def archive_rejects(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Landed archives that could not be read, one row each with the reason."""
+    return archive_outputs(spark, folder, out)["rejects"]
+
+
 def archive_outputs(spark: SparkSession, folder: str, out: str | None = None) -> dict[str, DataFrame]:
     """``equity`` lines, ``derivatives`` side output and ``rejects`` of the landed archives."""
     store = unpack_to_store(spark, read_table(spark, folder, LANDING), out)

@@ -73,3 +73,25 @@ def quarantine(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(f"{out}/quarantine")
 
 
+def quarantine_summary(raw: DataFrame, segment: str) -> DataFrame:
+    """One row per set-aside delivery of ``raw``: its reason and how many rows it holds."""
+    return (
+        quarantined_rows(raw)
+        .groupBy("file_name", "landed_at", "reason")
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .select(F.lit(segment).alias("segment"), "file_name", "landed_at", "reason", "rows")
+    )
+
+
+def load_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """What the bar and contract loads set aside: per segment and delivery, why and how many rows.
+
+    The equity and derivatives rows have different columns, so the report
+    counts them per delivery instead of listing them; the rows themselves are
+    in each load's ``quarantine`` store.
+    """
+    return quarantine_summary(read_table(spark, folder, EQUITY), EQUITY).unionByName(
+        quarantine_summary(read_table(spark, folder, DERIVATIVES), DERIVATIVES)
+    )
+
+

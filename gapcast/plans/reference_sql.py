@@ -616,3 +616,25 @@ expected AS (
 SELECT "DATE", segment, path,
        EXISTS (SELECT 1 FROM landing_files l WHERE l.path LIKE '%/' || e.path) AS landed
 FROM expected e"""
+
+# Set-aside deliveries of both segments: why, and how many rows each holds.
+LOAD_QUARANTINE_SQL = """
+WITH landed AS (
+    SELECT 'eq_bhav' AS segment, file_name, landed_at,
+           max(landed_at) OVER (PARTITION BY file_name) AS latest
+    FROM eq_bhav
+    UNION ALL
+    SELECT 'fo_bhav' AS segment, file_name, landed_at,
+           max(landed_at) OVER (PARTITION BY file_name) AS latest
+    FROM fo_bhav
+),
+reasons AS (
+    SELECT segment, file_name, landed_at,
+           CASE WHEN file_name IS NULL OR landed_at IS NULL THEN 'no file name or landing time'
+                WHEN NOT file_name LIKE '%.csv' THEN 'not a .csv file'
+                WHEN landed_at < latest THEN 'superseded delivery' END AS reason
+    FROM landed
+)
+SELECT segment, file_name, landed_at, reason, count(*)::BIGINT AS rows
+FROM reasons WHERE reason IS NOT NULL
+GROUP BY segment, file_name, landed_at, reason"""

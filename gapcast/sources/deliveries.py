@@ -19,6 +19,8 @@ from gapcast.session import bounded_broadcast
 
 CSV_SUFFIX = ".csv"
 
+# Why a landed row is not loaded.
+REASON_NO_DELIVERY = "no file name or landing time"
 REASON_NOT_CSV = "not a .csv file"
 REASON_SUPERSEDED = "superseded delivery"
 
@@ -57,13 +59,18 @@ def all_csv_rows(raw: DataFrame) -> DataFrame:
 
 
 def quarantined_rows(raw: DataFrame) -> DataFrame:
-    """Rows that belong to no current file, with the reason they were set aside."""
+    """Rows that belong to no current file, with the reason they were set aside.
+
+    Together with ``current_file_rows`` this covers every landed row once.
+    """
     latest = bounded_broadcast(latest_deliveries(raw).withColumnRenamed("landed_at", "_latest"))
     return (
         raw.join(latest, "file_name", "left")
         .withColumn(
             "reason",
-            F.when(~is_csv_file(), F.lit(REASON_NOT_CSV))
+            F.when(F.col("file_name").isNull() | F.col("landed_at").isNull(),
+                   F.lit(REASON_NO_DELIVERY))
+            .when(~is_csv_file(), F.lit(REASON_NOT_CSV))
             .when(F.col("landed_at") < F.col("_latest"), F.lit(REASON_SUPERSEDED)),
         )
         .where(F.col("reason").isNotNull())

@@ -53,6 +53,7 @@ CASES = {
     "duplicate_bar_days": (quality.duplicate_bar_days, R.DUPLICATE_BAR_DAYS_SQL),
     "session_gaps_per_symbol": (quality.session_gaps_per_symbol, R.SESSION_GAPS_SQL),
     "archive_manifest": (landing.archive_manifest, R.ARCHIVE_MANIFEST_SQL),
+    "load_quarantine": (loads.load_quarantine, R.LOAD_QUARANTINE_SQL),
 }
 
 
