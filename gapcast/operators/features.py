@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from gapcast.operators.bars import labelled_bars, with_vwap
 from gapcast.operators.open_interest import open_interest_totals
+from gapcast.session import bounded_broadcast
 
 FEATURE_COLUMNS = [
     "SYMBOL", "DATE", "OPEN", "HIGH", "LOW", "CLOSE", "VWAP", "TOTTRDQTY",
@@ -65,19 +66,25 @@ def with_open_interest(labelled: DataFrame, oi: DataFrame, keep: tuple[str, ...]
     return labelled.join(oi, ["SYMBOL", "DATE"], "inner").select(*FEATURE_COLUMNS, *keep)
 
 
-def latest_session_features(bars: DataFrame, contracts: DataFrame) -> DataFrame:
+def latest_session_features(
+    bars: DataFrame, contracts: DataFrame, group: list[str] | None = None
+) -> DataFrame:
     """Bars of the newest session with the nine model features present.
 
-    The newest session is the largest DATE among ``bars``; no next open is
-    needed, so these rows can be scored before the next session opens.
+    The newest session is the largest DATE among ``bars``, or among each
+    ``group`` of them (e.g. one watchlist's symbols); no next open is needed,
+    so these rows can be scored before the next session opens.
     """
-    newest = bars.agg(F.max("DATE").alias("DATE"))
-    day = bars.join(F.broadcast(newest), "DATE", "left_semi")
-    day_contracts = contracts.join(F.broadcast(newest), "DATE", "left_semi")
+    group = list(group or [])
+    newest = bars.groupBy(*group).agg(F.max("DATE").alias("DATE"))
+    # One row, or one per group: a small, size-checked side.
+    newest = F.broadcast(newest) if not group else bounded_broadcast(newest)
+    day = bars.join(newest, [*group, "DATE"], "left_semi")
+    day_contracts = contracts.join(newest.select("DATE").distinct(), "DATE", "left_semi")
     oi = open_interest_totals(day_contracts)
     return (
         with_vwap(day)
         .join(oi, ["SYMBOL", "DATE"], "inner")
         .where(all_present(MODEL_FEATURES))
-        .select(*LATEST_COLUMNS)
+        .select(*group, *LATEST_COLUMNS)
     )

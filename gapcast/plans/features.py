@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gapcast.operators.bars import labelled_bars
 from gapcast.operators.features import FEATURE_COLUMNS, feature_table, latest_session_features
 from gapcast.operators.open_interest import open_interest_totals
-from gapcast.plans.inputs import derivative_rows, equity_rows, watchlisted_rows
+from gapcast.plans.inputs import derivative_rows, equity_rows, listed_rows, watchlisted_rows
 from gapcast.session import work_dir
 from gapcast.sources.csv_files import FEATURE_SCHEMA, read_csv_table, write_csv_table
 
@@ -42,6 +42,12 @@ def latest_features(spark: SparkSession, folder: str) -> DataFrame:
     return latest_session_features(eq, fo)
 
 
+def latest_features_by_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Every named watchlist's newest-session rows with the nine model features and ``list_name``."""
+    bars, contracts = listed_rows(spark, folder)
+    return latest_session_features(bars, contracts, group=["list_name"])
+
+
 def next_session_gap(spark: SparkSession, folder: str) -> DataFrame:
     """Every current equity bar with its next open, gap and label, nothing dropped."""
     return labelled_bars(equity_rows(spark, folder)).select(

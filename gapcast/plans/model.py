@@ -21,7 +21,12 @@ from gapcast.functions.columns import FLAT, GAP_DOWN, GAP_UP
 from gapcast.ml import forest, metrics
 from gapcast.ml.split import stratified_split
 from gapcast.operators.features import MODEL_FEATURES
-from gapcast.plans.features import feature_panel, latest_features, watchlist_features
+from gapcast.plans.features import (
+    feature_panel,
+    latest_features,
+    latest_features_by_list,
+    watchlist_features,
+)
 from gapcast.session import work_dir
 
 log = logging.getLogger(__name__)
@@ -201,19 +206,25 @@ def baseline_report_summary(spark: SparkSession, folder: str) -> DataFrame:
 # --- scoring and reports -----------------------------------------------------------------
 
 
-def ranked_report(model: PipelineModel, rows: DataFrame) -> DataFrame:
+def ranked_report(model: PipelineModel, rows: DataFrame, within: list[str] | None = None) -> DataFrame:
     """Score ``rows``; probability columns by the model's labels, predicted label and rank.
 
-    ``position`` is the 0-based rank within DATE by PROB_GAP_UP descending,
-    then SYMBOL and the nine features, so equal rows are interchangeable.
+    ``position`` is the 0-based rank within DATE (and the ``within`` columns,
+    which lead the output) by PROB_GAP_UP descending, then SYMBOL and the nine
+    features, so equal rows are interchangeable.
     """
+    within = list(within or [])
     labels = forest.model_labels(model)
-    scored = forest.score(model, rows.select(*ROW_KEYS, *MODEL_FEATURES))
+    scored = forest.score(model, rows.select(*within, *ROW_KEYS, *MODEL_FEATURES))
     probs = forest.probability_columns(labels, REPORT_LABELS)
-    report = scored.select(*ROW_KEYS, *MODEL_FEATURES, F.col("pred_label").alias(LABEL), *probs)
-    w = Window.partitionBy("DATE").orderBy(F.desc("PROB_GAP_UP"), "SYMBOL", *MODEL_FEATURES)
+    report = scored.select(
+        *within, *ROW_KEYS, *MODEL_FEATURES, F.col("pred_label").alias(LABEL), *probs
+    )
+    w = Window.partitionBy(*within, "DATE").orderBy(
+        F.desc("PROB_GAP_UP"), "SYMBOL", *MODEL_FEATURES
+    )
     return report.withColumn("position", (F.row_number().over(w) - 1).cast("int")).select(
-        *REPORT_SCHEMA.fieldNames()
+        *within, *REPORT_SCHEMA.fieldNames()
     )
 
 
@@ -236,6 +247,13 @@ def gap_forecast_report(spark: SparkSession, folder: str, out: str | None = None
     return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in REPORT_SCHEMA.fields])
 
 
+def gap_forecast_by_list(spark: SparkSession, folder: str) -> DataFrame:
+    """The forecast report of every named watchlist: each list's newest session scored
+    with the saved gap model and ranked within the list."""
+    model = forest.load_model(trained_run(spark, folder)["model_path"])
+    return ranked_report(model, latest_features_by_list(spark, folder), within=["list_name"])
+
+
 def gap_forecast_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every training row scored with the saved gap model and ranked within its session."""
     model = forest.load_model(trained_run(spark, folder)["model_path"])

@@ -55,6 +55,23 @@ def test_forecast_report_is_written_in_rank_order(spark, sf_small, run, tmp_path
     assert all(r.PROB_GAP_UP >= s.PROB_GAP_UP for r, s in zip(rows, rows[1:]) if r.DATE == s.DATE)
 
 
+def test_forecast_by_list_covers_each_list_and_repeats_the_core_report(spark, sf_small, run,
+                                                                      tmp_path):
+    by_list = model.gap_forecast_by_list(spark, sf_small)
+    core = [tuple(r) for r in by_list.where(F.col("list_name") == "core").drop("list_name").collect()]
+    report = [tuple(r) for r in model.gap_forecast_report(spark, sf_small, str(tmp_path / "r")).collect()]
+    assert sorted(core) == sorted(report)
+    per_list = by_list.groupBy("list_name", "DATE").agg(
+        F.count("*").alias("n"), F.max("position").alias("m"), F.countDistinct("SYMBOL").alias("s")
+    ).collect()
+    assert per_list and all(r.m == r.n - 1 for r in per_list)
+    # Each list reports its own newest session only.
+    assert by_list.select("list_name", "DATE").distinct().count() == len({r.list_name for r in per_list})
+    listed = {r.list_name for r in spark.read.parquet(f"{sf_small}/watchlists.parquet")
+              .where(F.col("list_name").isNotNull()).select("list_name").collect()}
+    assert {r.list_name for r in per_list} <= listed
+
+
 def test_bias_scores_and_load_or_train(spark, sf_small, tmp_path):
     scored = signals.signal_bias_scoring(spark, sf_small).collect()
     assert scored
