@@ -12,8 +12,8 @@ the blocks of the next level until one small block per source remains.
 from __future__ import annotations
 
 import random
-from itertools import product
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ from gapcast.llm.text import staged, word_count
 
 SOURCE_LIMIT = 100_000
 BLOCK_DOCUMENTS = 5_000
-LANDING_DOCUMENTS = 8
+LANDING_DOCUMENTS = 14
 EDGE = 1e-9
 
 # Ids travel as text, because a column of whole numbers with nulls turns into floats.
@@ -58,8 +58,7 @@ def source_targets(
 def flight(sizes: list[int], chances: list[float], rng: random.Random) -> list[float]:
     """Move chances to 0 or 1 while their sum and their sum of words stay the same.
 
-    At most two chances stay between 0 and 1, or as many as have words in equal
-    number only when one is left.
+    At most two chances stay between 0 and 1.
     """
     chances = list(chances)
     waiting = iter([i for i, p in enumerate(chances) if EDGE < p < 1 - EDGE])
@@ -87,34 +86,28 @@ def flight(sizes: list[int], chances: list[float], rng: random.Random) -> list[f
 
 
 def land(sizes: list[int], chances: list[float]) -> list[float]:
-    """Round the last open chances so that the words come closest to their expectation."""
-    settled = list(chances)
-    still_open = [i for i, p in enumerate(chances) if 0 < p < 1]
-    wanted = sum(sizes[i] * chances[i] for i in still_open)
-    wanted_documents = sum(chances[i] for i in still_open)
-    best = min(
-        product((0.0, 1.0), repeat=len(still_open)),
-        key=lambda pick: (
-            abs(sum(sizes[i] * p for i, p in zip(still_open, pick)) - wanted),
-            abs(sum(pick) - wanted_documents),
-        ),
-    )
-    for i, p in zip(still_open, best):
-        settled[i] = p
-    return settled
+    """Round the last open chances so that words and documents come closest to what is expected."""
+    settled = np.array(chances)
+    still_open = np.flatnonzero((settled > 0) & (settled < 1))
+    picks = np.arange(1 << len(still_open))[:, None] >> np.arange(len(still_open)) & 1
+    gaps = picks - settled[still_open]
+    settled[still_open] = picks[np.argmin(np.abs(gaps @ np.array(sizes)[still_open]) + np.abs(gaps.sum(1)))]
+    return settled.tolist()
 
 
 def settle(block: pd.DataFrame, last: bool, seed: int) -> pd.DataFrame:
-    """One block of one source, large documents first; the last block is also landed.
+    """One block of one source; the last block is also landed.
 
-    The smallest documents of a last block wait for the landing, where they even
-    out what the large ones leave.
+    Some documents of all sizes stay open in every block and wait for the
+    landing, so that their words can even out what the others leave.
     """
     block = block.sort_values(["size", "doc_id", "chance"], ascending=False, kind="stable")
     sizes, chances = block["size"].tolist(), block["chance"].tolist()
     rng = random.Random(f"{seed} {len(sizes)} {sum(sizes)}")
-    flown = max(0, len(sizes) - LANDING_DOCUMENTS) if last else len(sizes)
-    chances[:flown] = flight(sizes[:flown], chances[:flown], rng)
+    waiting = set(np.linspace(0, len(sizes) - 1, LANDING_DOCUMENTS).astype(int))
+    flying = [i for i in range(len(sizes)) if i not in waiting]
+    for i, p in zip(flying, flight([sizes[i] for i in flying], [chances[i] for i in flying], rng)):
+        chances[i] = p
     if last:
         chances = land(sizes, chances)
     return block.assign(chance=chances)[["doc_id", "size", "source_no", "copies", "chance"]]

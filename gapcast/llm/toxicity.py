@@ -57,11 +57,11 @@ class Weights:
 def fit_ftrl(
     examples: list[np.ndarray],
     labels: list[int],
-    alpha: float = 0.1,
+    alpha: float = 1.0,
     beta: float = 1.0,
-    l1: float = 2.0,
-    l2: float = 1.0,
-    passes: int = 4,
+    l1: float = 16.0,
+    l2: float = 0.1,
+    passes: int = 10,
 ) -> Weights:
     """Fit on feature lists without repeats, in the given order.
 
