@@ -137,6 +137,7 @@ def toxicity(text: Column, model: Weights) -> Column:
                 found = features(text)
                 found = np.unique(found[table[found] != 0])
                 sums.append(float(table[found].sum()) + model.intercept)
-            yield pd.Series(1 / (1 + np.exp(-np.clip(sums, -700, 35))), dtype="float64")
+            with np.errstate(over="ignore"):
+                yield pd.Series(1 / (1 + np.exp(-np.array(sums, np.float64))))
 
     return score(text)
