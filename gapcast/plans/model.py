@@ -28,6 +28,8 @@ from gapcast.plans.features import (
     watchlist_features,
 )
 from gapcast.session import work_dir
+from gapcast.sources.csv_files import read_csv_table, write_csv_table
+from gapcast.sources.tables import DERIVATIVES, EQUITY, WATCHLISTS, has_table, market_version
 
 log = logging.getLogger(__name__)
 
@@ -53,8 +55,8 @@ REPORT_SCHEMA = T.StructType(
     ]
 )
 
-# Trained runs of this application: (application id, folder, scope) -> run.
-_RUNS: dict[tuple[str, str, str], dict] = {}
+# Trained runs of this application, by folder, scope and version of the landed data.
+_RUNS: dict[tuple, dict] = {}
 
 
 def persist_rows(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
@@ -79,7 +81,8 @@ def split_rows(rows: DataFrame) -> DataFrame:
 def train_and_evaluate(spark: SparkSession, rows: DataFrame, name: str) -> dict:
     """Split, fit, score the hold-out and write the reports; return the run's artefacts."""
     out = work_dir(spark, name)
-    split = split_rows(rows)
+    # The split reads its rows more than once, so they are computed beforehand.
+    split = split_rows(persist_rows(spark, rows, f"{name}_rows"))
     split.write.mode("overwrite").parquet(f"{out}/split")
     split = spark.read.parquet(f"{out}/split")
     model = forest.fit_forest(split.where(~F.col("is_test")), MODEL_FEATURES, LABEL, FIT_ORDER)
@@ -100,7 +103,7 @@ def train_and_evaluate(spark: SparkSession, rows: DataFrame, name: str) -> dict:
 
 def trained_run(spark: SparkSession, folder: str, scope: str = "watchlist") -> dict:
     """The run of ``scope`` ('watchlist' or 'market') for ``folder``, trained on first use."""
-    key = (spark.sparkContext.applicationId, folder, scope)
+    key = (spark.sparkContext.applicationId, folder, scope, market_version(spark, folder))
     if key not in _RUNS:
         rows = watchlist_features(spark, folder) if scope == "watchlist" else feature_panel(spark, folder)
         _RUNS[key] = train_and_evaluate(spark, rows, f"gap_model_{scope}")
@@ -233,18 +236,19 @@ def gap_forecast_report(spark: SparkSession, folder: str, out: str | None = None
 
     The report is exported as CSV with a header in rank order to ``out``
     (default: a fresh folder below the checkpoint root) and read back.  With
-    no rows to score it warns, scores nothing and writes nothing.
+    no rows to score, or without the tables they come from, it warns, scores
+    nothing and writes nothing.
     """
-    rows = latest_features(spark, folder)
-    if rows.limit(1).count() == 0:
+    is_there = all(has_table(spark, folder, t) for t in (EQUITY, DERIVATIVES, WATCHLISTS))
+    rows = latest_features(spark, folder) if is_there else None
+    if rows is None or rows.isEmpty():
         log.warning("no feature rows of the newest session to score; no report written")
         return spark.createDataFrame([], REPORT_SCHEMA)
     model = forest.load_model(trained_run(spark, folder)["model_path"])
     out = out or work_dir(spark, "gap_forecast_report")
     report = ranked_report(model, rows).orderBy("DATE", "position")
-    report.write.mode("overwrite").option("header", True).csv(out)
-    raw = spark.read.option("header", True).csv(out)
-    return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in REPORT_SCHEMA.fields])
+    write_csv_table(report, out)
+    return read_csv_table(spark, out, REPORT_SCHEMA)
 
 
 def gap_forecast_by_list(spark: SparkSession, folder: str) -> DataFrame:

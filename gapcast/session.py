@@ -49,14 +49,19 @@ def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFr
     """Mark ``df`` for broadcast only when it holds at most ``limit`` rows.
 
     The row count is checked with one small job; a side above the limit is
-    returned unchanged so that the planner picks a shuffle join.  The checked
-    side is cached, so the join reuses it instead of computing it again.
+    returned unchanged so that the planner picks a shuffle join.  Nothing is
+    cached: files that land later must be seen by the next read.
     """
-    df = df.cache()
     n = df.limit(limit + 1).count()
     return F.broadcast(df) if n <= limit else df
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target))
+
+
 def small_values(df: DataFrame, column: str, limit: int) -> list | None:
     """Distinct values of ``column`` when there are at most ``limit`` of them, else None."""
     rows = df.select(column).distinct().limit(limit + 1).collect()

@@ -21,10 +21,11 @@ import csv
 import io
 import posixpath
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -125,7 +126,7 @@ def _read_members(path: str, content: bytes) -> tuple[list[dict], str | None, in
             return [], "no .csv member", 0
         return out, None, csv_members
     except (zipfile.BadZipFile, zipfile.LargeZipFile, EOFError, OSError, ValueError,
-            UnicodeDecodeError, csv.Error, NotImplementedError, RuntimeError) as e:
+            csv.Error, zlib.error, NotImplementedError, RuntimeError) as e:
         return [], f"unreadable archive: {type(e).__name__}: {e}", 0
 
 
@@ -145,6 +146,16 @@ def _unpack_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame.from_records(rows, columns=UNPACKED_SCHEMA.fieldNames())
 
 
+def landed_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """The ZIP archives below a landing folder, with the columns of ``landing_files``."""
+    return (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", "*.zip")
+        .option("recursiveFileLookup", True)
+        .load(folder)
+    )
+
+
 def unpack(landing: DataFrame) -> DataFrame:
     """The long table of data lines, rejects and archive status rows of ``landing``."""
     return landing.select("path", "content").mapInPandas(_unpack_batches, UNPACKED_SCHEMA)
@@ -238,7 +249,7 @@ def _status_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                         )
                         readable = archive.testzip() is None
                 except (zipfile.BadZipFile, zipfile.LargeZipFile, EOFError, OSError, ValueError,
-                        NotImplementedError, RuntimeError):
+                        zlib.error, NotImplementedError, RuntimeError):
                     readable = False
             out.append((path, readable, n))
         yield pd.DataFrame.from_records(out, columns=STATUS_SCHEMA.fieldNames())
