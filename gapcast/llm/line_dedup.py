@@ -24,6 +24,7 @@ from gapcast.llm.text import staged
 
 MIN_CHARACTERS = 10
 SHARD_LINES = 50_000
+SHARD_PROBES = 250_000
 COMMON_LINES = 10_000
 
 LINE_SCHEMA = "doc_id long, line int, high long, low long"
@@ -158,7 +159,8 @@ def repeated_lines(docs: DataFrame, min_characters: int = MIN_CHARACTERS) -> Dat
         .drop("last"),
         "shared_lines",
     )
-    shards = shared.count() // SHARD_LINES + 1
+    # Few shared lines may still meet many probes, so both set the number of shards.
+    shards = max(shared.count() // SHARD_LINES, lines.count() // SHARD_PROBES) + 1
     common = shared.orderBy(F.desc("counts"), "high", "low").limit(COMMON_LINES).toPandas()
     index = LineIndex(*(column[0] for column in LineIndex.columns(common.astype("int64")).values()))
 
