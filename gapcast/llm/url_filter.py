@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gapcast.llm.text import ascii_lower
+from gapcast.llm.text import ascii_lower, staged
 
 # Public suffixes of two labels; any other suffix is the last label.
 LONG_SUFFIXES = ("ac.uk", "co.in", "co.jp", "co.kr", "co.nz", "co.uk", "co.za", "com.au", "com.br", "com.cn", "com.mx", "com.tr", "gov.uk", "org.uk")
@@ -91,10 +91,12 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     that mean and ``strength`` pages behind it.
     """
     domain, suffix = domain_and_suffix(F.col("host"))
-    hosts = (
+    # Every level reads this table again, so the pages behind it are judged once.
+    hosts = staged(
         outcomes.groupBy("host")
         .agg(F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"), F.count("bad").alias("total"))
-        .withColumns({"domain": domain, "suffix": suffix})
+        .withColumns({"domain": domain, "suffix": suffix}),
+        "hosts",
     )
     sums = [F.sum("bad").alias("bad"), F.sum("total").alias("total")]
     bad, total = hosts.agg(*sums).first()
