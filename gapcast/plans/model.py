@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from gapcast.functions.columns import FLAT, GAP_DOWN, GAP_UP
 from gapcast.ml import forest, metrics
 from gapcast.ml.split import stratified_split
+from gapcast.operators.drift import monthly_drift
 from gapcast.operators.features import MODEL_FEATURES
 from gapcast.plans.features import (
     feature_panel,
@@ -289,42 +290,119 @@ def model_save_load(spark: SparkSession, folder: str) -> DataFrame:
 WARMUP_MONTHS = 3
 
 
+WALK_FORWARD_SCHEMA = (
+    "month date, train_rows bigint, DATE date, GAP double, CLOSE double, GAP_LABEL string, pred_label string"
+)
+
+
+def walk_forward_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """The training rows from the fourth month on, each predicted from earlier months only.
+
+    The training rows are written once (a lineage cut); each month's forest is a
+    distributed fit on the rows before that month, and its predictions are
+    written before the next month starts.  The months list is one row per
+    calendar month of history.  The reports of one application share a run.
+    """
+    key = (spark.sparkContext.applicationId, folder, "walk_forward", market_version(spark, folder))
+    if key not in _RUNS:
+        rows = persist_rows(spark, watchlist_features(spark, folder), "walk_forward_rows")
+        rows = rows.withColumn("month", F.trunc("DATE", "month"))
+        months = [r[0] for r in rows.select("month").distinct().orderBy("month").collect()]
+        out = work_dir(spark, "walk_forward")
+        spark.createDataFrame([], WALK_FORWARD_SCHEMA).write.parquet(f"{out}/none")
+        parts = [f"{out}/none"]
+        for m in months[WARMUP_MONTHS:]:
+            train = rows.where(F.col("DATE") < F.lit(m))
+            if train.select(LABEL).distinct().limit(2).count() < 2:
+                continue
+            model = forest.fit_forest(train, MODEL_FEATURES, LABEL, FIT_ORDER)
+            scored = forest.score(model, rows.where(F.col("month") == F.lit(m)))
+            columns = ["DATE", "GAP", "CLOSE", LABEL, "pred_label"]
+            scored.select("month", F.lit(train.count()).cast("bigint").alias("train_rows"), *columns).write.parquet(f"{out}/{m}")
+            parts.append(f"{out}/{m}")
+        _RUNS[key] = {"parts": parts}
+    return spark.read.schema(WALK_FORWARD_SCHEMA).parquet(*_RUNS[key]["parts"])
+
+
 def walk_forward_backtest(spark: SparkSession, folder: str) -> DataFrame:
-    """Month by month from the fourth month: train on earlier sessions only, score the month.
+    """Month by month from the fourth month: accuracy of a model that saw earlier sessions only."""
+    return walk_forward_predictions(spark, folder).groupBy("month").agg(
+        F.first("train_rows").alias("train_rows"),
+        F.count(F.lit(1)).alias("test_rows"),
+        F.avg((F.col("pred_label") == F.col(LABEL)).cast("double")).alias("accuracy"),
+        F.avg((F.col(LABEL) == F.lit(FLAT)).cast("double")).alias("flat_share"),
+    )
+
+
+def gap_strategy_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """What trading the forecast would have earned per session, and the growth of one unit so far."""
+    return strategy_returns(walk_forward_predictions(spark, folder))
+
 
-    The training rows are written once (a lineage cut); each month's forest
-    is a distributed fit on the rows before that month.  The months list is
-    one row per calendar month of history.
+def strategy_returns(predictions: DataFrame) -> DataFrame:
+    """Per session: buy the closes predicted to open higher, sell those predicted to open lower.
+
+    Costs are left out.  A session without any position earns 0.
     """
-    rows = persist_rows(spark, watchlist_features(spark, folder), "walk_forward_rows")
-    rows = rows.withColumn("month", F.trunc("DATE", "month"))
-    months = [r[0] for r in rows.select("month").distinct().orderBy("month").collect()]
-    parts = []
-    for m in months[WARMUP_MONTHS:]:
-        train = rows.where(F.col("DATE") < F.lit(m))
-        if train.select(LABEL).distinct().limit(2).count() < 2:
-            continue
-        model = forest.fit_forest(train, MODEL_FEATURES, LABEL, FIT_ORDER)
-        test = rows.where(F.col("month") == F.lit(m)).drop("month")
-        train_rows = train.count()
-        scored = forest.score(model, test)
-        parts.append(
-            scored.agg(
-                F.count(F.lit(1)).alias("test_rows"),
-                F.avg((F.col("pred_label") == F.col(LABEL)).cast("double")).alias("accuracy"),
-                F.avg((F.col(LABEL) == F.lit(FLAT)).cast("double")).alias("flat_share"),
-            ).select(
-                F.lit(m).cast("date").alias("month"),
-                F.lit(train_rows).cast("bigint").alias("train_rows"),
-                F.col("test_rows").cast("bigint").alias("test_rows"),
-                "accuracy",
-                "flat_share",
-            )
+    position = F.when(F.col("pred_label") == GAP_UP, 1).when(F.col("pred_label") == GAP_DOWN, -1).otherwise(0)
+    rows = predictions.select("DATE", position.alias("position"), (F.col("GAP") / F.col("CLOSE")).alias("r"))
+    sessions = rows.groupBy("DATE").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("position") == 1).alias("longs"),
+        F.count_if(F.col("position") == -1).alias("shorts"),
+        F.avg("r").alias("hold_return"),
+        F.coalesce(F.avg(F.when(F.col("position") != 0, F.col("position") * F.col("r"))), F.lit(0.0)).alias("strategy_return"),
+    )
+    # One row per session, so the window stays as short as the calendar.
+    return sessions.withColumn("equity", F.product(1 + F.col("strategy_return")).over(Window.orderBy("DATE")))
+
+
+def feature_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month, how far each model feature lies from its distribution in all earlier months."""
+    panel = feature_panel(spark, folder).select("DATE", *MODEL_FEATURES)
+    return monthly_drift(persist_rows(spark, panel, "drift_rows"), MODEL_FEATURES)
+
+
+# --- what the model relies on --------------------------------------------------------------
+
+# Rows among which one feature's values change places.
+SHUFFLE_GROUP_ROWS = 100_000
+
+
+def gap_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """Hold-out accuracy that the gap model loses when one feature's values change places."""
+    run = trained_run(spark, folder)
+    return feature_importance(run["model"], _read(spark, run, "holdout"))
+
+
+def feature_importance(model: PipelineModel, holdout: DataFrame, seed: int = forest.SEED) -> DataFrame:
+    """``feature, rows, accuracy, shuffled_accuracy, importance`` for scored hold-out rows.
+
+    Rows fall into random groups, and within a group each row takes the value of
+    the next one in an order drawn anew for every feature, so every value is used
+    once and no task sorts more than a group.
+    """
+    groups = holdout.count() // SHUFFLE_GROUP_ROWS + 1
+    drawn = lambda name: F.xxhash64(F.lit(f"{seed} {name}"), *FIT_ORDER)
+    rows = holdout.select(
+        *FIT_ORDER, LABEL, (F.col("pred_label") == F.col(LABEL)).alias("hit"), F.pmod(drawn("group"), F.lit(groups)).alias("group")
+    )
+    moved = {}
+    for name in MODEL_FEATURES:
+        order = Window.partitionBy("group").orderBy(drawn(name), *FIT_ORDER)
+        moved[f"moved_{name}"] = F.coalesce(F.lead(name).over(order), F.first(name).over(order))
+    variants = F.array(*[
+        F.struct(F.lit(name).alias("feature"), *[F.col(f"moved_{c}" if c == name else c).alias(c) for c in MODEL_FEATURES])
+        for name in MODEL_FEATURES
+    ])
+    changed = rows.select("*", *[c.alias(n) for n, c in moved.items()]).select(LABEL, "hit", F.inline(variants))
+    return (
+        forest.score(model, changed)
+        .groupBy("feature")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.avg(F.col("hit").cast("double")).alias("accuracy"),
+            F.avg((F.col("pred_label") == F.col(LABEL)).cast("double")).alias("shuffled_accuracy"),
         )
-    if not parts:
-        schema = "month date, train_rows bigint, test_rows bigint, accuracy double, flat_share double"
-        return spark.createDataFrame([], schema)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        .withColumn("importance", F.col("accuracy") - F.col("shuffled_accuracy"))
+    )

@@ -638,3 +638,59 @@ reasons AS (
 SELECT segment, file_name, landed_at, reason, count(*)::BIGINT AS rows
 FROM reasons WHERE reason IS NOT NULL
 GROUP BY segment, file_name, landed_at, reason"""
+
+# The near future of every symbol and session and the gap to its own next open.
+FUTURES_GAP_PANEL_SQL = f"""WITH {CURRENT_ROWS},{OPEN_INTEREST},
+traded AS (
+    SELECT *, try_strptime(EXPIRY_DT, '%d-%b-%Y')::DATE AS EXPIRY FROM fo
+    WHERE INSTRUMENT IN ('FUTIDX', 'FUTSTK') AND OPEN > 0 AND HIGH > 0 AND LOW > 0 AND CLOSE > 0
+      AND 'nan' NOT IN (OPEN::VARCHAR, HIGH::VARCHAR, LOW::VARCHAR, CLOSE::VARCHAR)
+),
+fut AS (
+    SELECT * FROM traded QUALIFY row_number() OVER (
+        PARTITION BY SYMBOL, "DATE", EXPIRY
+        ORDER BY CONTRACTS DESC NULLS LAST, CLOSE DESC, OPEN DESC, HIGH DESC, LOW DESC) = 1
+),
+days AS (
+    SELECT SYMBOL, "DATE", lead("DATE") OVER (PARTITION BY SYMBOL ORDER BY "DATE") AS next_date
+    FROM (SELECT DISTINCT SYMBOL, "DATE" FROM fut)
+),
+near AS (
+    SELECT * FROM fut WHERE EXPIRY > "DATE"
+    QUALIFY row_number() OVER (PARTITION BY SYMBOL, "DATE" ORDER BY EXPIRY) = 1
+),
+gaps AS (
+    SELECT n.SYMBOL, n."DATE", n.EXPIRY, n.OPEN, n.HIGH, n.LOW, n.CLOSE, n.CONTRACTS,
+           x.OPEN AS NEXT_OPEN, x.OPEN - n.CLOSE AS GAP,
+           round_even((x.OPEN - n.CLOSE) / n.CLOSE * 100 * 100, 0) / 100 + 0.0 AS GAP_PCT
+    FROM near n JOIN days d ON d.SYMBOL = n.SYMBOL AND d."DATE" = n."DATE"
+    LEFT JOIN fut x ON x.SYMBOL = n.SYMBOL AND x."DATE" = d.next_date AND x.EXPIRY = n.EXPIRY
+)
+SELECT g.*, CASE WHEN GAP_PCT > 0.3 THEN 'GAP_UP' WHEN GAP_PCT < -0.3 THEN 'GAP_DOWN'
+                 WHEN GAP_PCT IS NOT NULL THEN 'FLAT' END AS GAP_LABEL, CALL_OI, PUT_OI, PCR
+FROM gaps g LEFT JOIN oi_ratio o ON o."DATE" = g."DATE" AND o.SYMBOL = g.SYMBOL"""
+
+# The latest overseas quotes up to the end of every session and the signals they give.
+OVERSEAS_CUES_SQL = f"""WITH {CURRENT_ROWS},
+sessions AS (SELECT DISTINCT "DATE" FROM fo),
+quoted AS (
+    SELECT s."DATE", q.contract, q.quoted_at, q.price
+    FROM sessions s JOIN overseas_quotes q ON q.quoted_at < s."DATE" + INTERVAL 1 DAY
+    WHERE q.price > 0 AND q.price::VARCHAR <> 'nan'
+    QUALIFY row_number() OVER (
+        PARTITION BY s."DATE", q.contract ORDER BY q.quoted_at DESC, q.quote_id DESC) = 1
+),
+index_future AS (
+    SELECT "DATE" AS day, SETTLE_PR FROM fo
+    WHERE SYMBOL = 'KITE50' AND INSTRUMENT = 'FUTIDX' AND SETTLE_PR > 0 AND SETTLE_PR::VARCHAR <> 'nan'
+      AND try_strptime(EXPIRY_DT, '%d-%b-%Y')::DATE >= "DATE"
+    QUALIFY row_number() OVER (
+        PARTITION BY "DATE" ORDER BY try_strptime(EXPIRY_DT, '%d-%b-%Y'), SETTLE_PR DESC) = 1
+)
+SELECT s."DATE", a.price AS offshore_level, a.quoted_at AS offshore_at, b.price AS foreign_level,
+       b.quoted_at AS foreign_at, i.SETTLE_PR AS index_level, a.price - i.SETTLE_PR AS sgx_nifty_diff,
+       b.price - lag(b.price) OVER (ORDER BY s."DATE") AS dow_futures
+FROM sessions s
+LEFT JOIN quoted a ON a."DATE" = s."DATE" AND a.contract = 'KITE50-OFF'
+LEFT JOIN quoted b ON b."DATE" = s."DATE" AND b.contract = 'NORTH30'
+LEFT JOIN index_future i ON s."DATE" = i.day"""

@@ -10,6 +10,7 @@ from gapcast.session import path_exists
 EQUITY = "eq_bhav"
 DERIVATIVES = "fo_bhav"
 LANDING = "landing_files"
+OVERSEAS_QUOTES = "overseas_quotes"
 SIGNALS = "signals"
 WATCHLISTS = "watchlists"
 

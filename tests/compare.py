@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ["eq_bhav", "fo_bhav", "watchlists", "signals", "landing_files"]
+TABLES = ["eq_bhav", "fo_bhav", "watchlists", "signals", "landing_files", "overseas_quotes"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from gapcast.plans import analytics, features, landing, loads, model, quality, signals
+from gapcast.plans import analytics, features, landing, loads, model, pre_open, quality, signals
 from gapcast.plans import reference_sql as R
 from tests.compare import assert_same_rows, duck, rows_of_spark, rows_of_sql
 
@@ -53,6 +53,8 @@ CASES = {
     "duplicate_bar_days": (quality.duplicate_bar_days, R.DUPLICATE_BAR_DAYS_SQL),
     "session_gaps_per_symbol": (quality.session_gaps_per_symbol, R.SESSION_GAPS_SQL),
     "archive_manifest": (landing.archive_manifest, R.ARCHIVE_MANIFEST_SQL),
+    "futures_gap_panel": (pre_open.futures_gap_panel, R.FUTURES_GAP_PANEL_SQL),
+    "overseas_cues": (pre_open.overseas_cues, R.OVERSEAS_CUES_SQL),
     "load_quarantine": (loads.load_quarantine, R.LOAD_QUARANTINE_SQL),
 }
 
