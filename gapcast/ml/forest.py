@@ -9,8 +9,8 @@ Forest settings follow the gap model: 100 trees, seed 42, Gini impurity,
 bootstrap samples, a fixed number of candidate features per split, no class
 weights, and the deepest trees Spark allows (30 levels).  Spark's tree
 learner repeats a fit for a seed only on the same data layout, so training
-rows are laid out deterministically (fixed partition count, sorted within
-partitions) before ``fit``.
+rows are laid out deterministically (a partition count that depends on their
+number alone, sorted within partitions) before ``fit``.
 """
 
 from __future__ import annotations
@@ -27,8 +27,13 @@ SEED = 42
 MAX_DEPTH = 30
 FEATURES_PER_SPLIT = 3
 
-# Partitions of the training rows during fit; fixed so a fit repeats.
-FIT_PARTITIONS = 8
+# Training rows of one partition during fit, and the fewest partitions.
+PARTITION_ROWS = 250_000
+LEAST_PARTITIONS = 8
+
+# Most rows a forest is fitted on: trees this deep grow with their rows, and the
+# finished trees have to fit on Spark's driver.
+MAX_FIT_ROWS = 5_000_000
 
 FEATURES_COL = "features"
 LABEL_COL = "label"
@@ -64,17 +69,25 @@ def forest_pipeline(
     return Pipeline(stages=[assembler, indexer, forest])
 
 
-def deterministic_layout(rows: DataFrame, order: list[str], partitions: int = FIT_PARTITIONS) -> DataFrame:
-    """Rows hash-partitioned on ``order`` into a fixed count and sorted within partitions."""
+def deterministic_layout(rows: DataFrame, order: list[str], partitions: int) -> DataFrame:
+    """Rows hash-partitioned on ``order`` into a given count and sorted within partitions."""
     return rows.repartition(partitions, *order).sortWithinPartitions(*order)
 
 
 def fit_forest(rows: DataFrame, feature_cols: list[str], label_col: str, order: list[str],
-               **settings) -> PipelineModel:
-    """Fit the pipeline on ``rows`` laid out deterministically."""
-    layout = deterministic_layout(rows.select(*dict.fromkeys([*order, *feature_cols, label_col])),
-                                  order)
-    return forest_pipeline(feature_cols, label_col, **settings).fit(layout)
+               max_rows: int = MAX_FIT_ROWS, **settings) -> PipelineModel:
+    """Fit the pipeline on ``rows`` laid out deterministically.
+
+    Of more than ``max_rows`` rows about that many are used, drawn by a hash of
+    the ``order`` columns.
+    """
+    rows = rows.select(*dict.fromkeys([*order, *feature_cols, label_col]))
+    n = rows.count()
+    if n > max_rows:
+        draw = F.pmod(F.xxhash64(*order), F.lit(1 << 30)) / F.lit(float(1 << 30))
+        rows = rows.where(draw < max_rows / n)
+    partitions = max(LEAST_PARTITIONS, -(-min(n, max_rows) // PARTITION_ROWS))
+    return forest_pipeline(feature_cols, label_col, **settings).fit(deterministic_layout(rows, order, partitions))
 
 
 def model_labels(model: PipelineModel) -> list[str]:

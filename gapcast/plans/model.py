@@ -210,8 +210,8 @@ def baseline_report_summary(spark: SparkSession, folder: str) -> DataFrame:
 # --- scoring and reports -----------------------------------------------------------------
 
 
-def ranked_report(model: PipelineModel, rows: DataFrame, within: list[str] | None = None) -> DataFrame:
-    """Score ``rows``; probability columns by the model's labels, predicted label and rank.
+def ranked_rows(model: PipelineModel, rows: DataFrame, within: list[str] | None = None) -> DataFrame:
+    """Score ``rows``; features, probabilities by the model's labels, predicted label and rank.
 
     ``position`` is the 0-based rank within DATE (and the ``within`` columns,
     which lead the output) by PROB_GAP_UP descending, then SYMBOL and the nine
@@ -227,9 +227,12 @@ def ranked_report(model: PipelineModel, rows: DataFrame, within: list[str] | Non
     w = Window.partitionBy(*within, "DATE").orderBy(
         F.desc("PROB_GAP_UP"), "SYMBOL", *MODEL_FEATURES
     )
-    return report.withColumn("position", (F.row_number().over(w) - 1).cast("int")).select(
-        *within, *REPORT_SCHEMA.fieldNames()
-    )
+    return report.withColumn("position", (F.row_number().over(w) - 1).cast("int"))
+
+
+def ranked_report(model: PipelineModel, rows: DataFrame, within: list[str] | None = None) -> DataFrame:
+    """``ranked_rows`` with the columns of the forecast report."""
+    return ranked_rows(model, rows, within).select(*(within or []), *REPORT_SCHEMA.fieldNames())
 
 
 def gap_forecast_report(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
