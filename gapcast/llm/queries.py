@@ -73,9 +73,14 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Allow or block every page by rules and by its host's share of junk pages."""
+    """Allow or block every page by rules and by its host's share of bad pages.
+
+    A page is bad if its host is named like an unwanted site or its text is junk.
+    """
     pages = read_table(spark, folder, "pages")
-    outcomes = pages.select("url", url_filter.is_junk(F.col("html")).alias("bad"))
+    host, _ = url_filter.host_and_path(F.col("url"))
+    bad = F.when(url_filter.has_bad_name(host), 1).otherwise(url_filter.is_junk(F.col("html")))
+    outcomes = pages.select("url", bad.alias("bad"))
     return url_filter.judge_urls(pages, outcomes, URL_RULES)
 
 

@@ -4,7 +4,7 @@ Rules name hosts and paths outright.  Every other page is judged by its host:
 the share of bad pages is estimated with beta-binomial priors that run from all
 pages to the public suffix, the registered domain and the host, so a host with
 few pages is drawn towards its domain.  A host is blocked when even the lower
-bound of its share of bad pages is too high.
+bound of its share of bad pages is high, either by itself or next to all pages.
 """
 
 from __future__ import annotations
@@ -20,6 +20,12 @@ from gapcast.llm.text import ascii_lower, staged
 # Public suffixes of two labels; any other suffix is the last label.
 LONG_SUFFIXES = ("ac.uk", "co.in", "co.jp", "co.kr", "co.nz", "co.uk", "co.za", "com.au", "com.br", "com.cn", "com.mx", "com.tr", "gov.uk", "org.uk")
 
+# Words that gambling, adult, pill, advertising and spam sites carry in their names.
+BAD_WORDS = (
+    "ads", "adserver", "adult", "bet", "bets", "betting", "casino", "casinos", "cialis", "escort", "escorts", "gambling", "jackpot", "pills",
+    "poker", "porn", "porno", "roulette", "sex", "slots", "spam", "viagra", "xxx",
+)
+
 # How far the members of a level may agree with or differ from their parent.
 LEAST_SPREAD, MOST_SPREAD = 1e-3, 0.5
 
@@ -87,8 +93,9 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     """Posterior share of bad pages for each host.
 
     ``outcomes`` has ``host`` and ``bad`` (0, 1, or null for a page that was not
-    judged).  Returns ``host, mean, strength``; the distribution is a beta with
-    that mean and ``strength`` pages behind it.
+    judged).  Returns ``host, mean, strength, overall``; the distribution is a
+    beta with that mean and ``strength`` pages behind it, and ``overall`` is the
+    share of bad pages among all judged ones.
     """
     domain, suffix = domain_and_suffix(F.col("host"))
     # Every level reads this table again, so the pages behind it are judged once.
@@ -105,7 +112,12 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     above = suffixes.select("suffix", F.col("mean").alias("prior"))
     domains = shrink(hosts.groupBy("suffix", "domain").agg(*sums).join(above, "suffix"))
     above = domains.select("domain", F.col("mean").alias("prior"))
-    return shrink(hosts.join(above, "domain")).select("host", "mean", "strength")
+    return shrink(hosts.join(above, "domain")).select("host", "mean", "strength", F.lit(float(overall)).alias("overall"))
+
+
+def has_bad_name(host: Column, words: Sequence[str] = BAD_WORDS) -> Column:
+    """Whether one of ``words`` stands in a lower-case host name, with no letter next to it."""
+    return host.rlike(rf"(?<!\p{{L}})({'|'.join(words)})(?!\p{{L}})")
 
 
 def is_junk(html: Column, signs: str = "#%*$", most: float = 0.02) -> Column:
@@ -117,14 +129,20 @@ def is_junk(html: Column, signs: str = "#%*$", most: float = 0.02) -> Column:
 
 
 def judge_urls(
-    pages: DataFrame, outcomes: DataFrame, rules: Sequence[Rule], most_bad: float = 0.5, deviations: float = 1.645
+    pages: DataFrame,
+    outcomes: DataFrame,
+    rules: Sequence[Rule],
+    most_bad: float = 0.5,
+    deviations: float = 1.645,
+    most_times: float = 2.0,
 ) -> DataFrame:
     """Allow or block every row of ``pages`` by its URL.
 
     ``outcomes`` holds judged pages, ``url`` and ``bad`` (0, 1 or null).  Returns
     ``page_id, host, path, rule, verdict, bad_share``.  Without a rule a page is
-    blocked where its host's share of bad pages lies above ``most_bad`` by at
-    least ``deviations`` standard deviations.  URLs that are null or have no
+    blocked where its host's share of bad pages lies above ``most_bad``, or above
+    ``most_times`` the share among all pages, by at least ``deviations`` standard
+    deviations.  URLs that are null or have no
     ``://`` share the empty host; hosts without judged pages take their domain's
     share, and hosts missing from ``outcomes`` are allowed.  Repeated rows are
     judged alike.  Other columns are not read.
@@ -132,7 +150,7 @@ def judge_urls(
     host, path = host_and_path(F.col("url"))
     hosts = host_reputation(outcomes.select(host.alias("host"), "bad"))
     spread = F.sqrt(F.col("mean") * (1 - F.col("mean")) / (F.col("strength") + 1))
-    is_bad = F.col("mean") - deviations * spread > most_bad
+    is_bad = F.col("mean") - deviations * spread > F.least(F.lit(most_bad), most_times * F.col("overall"))
     return (
         pages.select("page_id", host.alias("host"), path.alias("path"))
         .withColumn("found", first_rule(F.col("host"), F.col("path"), rules))

@@ -106,6 +106,30 @@ def test_bad_hosts_are_blocked_and_small_ones_follow_their_domain(spark):
     assert verdict["once.good.org"] == verdict["h3.good.org"] == "allow"
 
 
+def test_hosts_with_bad_names_are_blocked(spark, sf_medium):
+    found = [r for r in queries.page_verdicts(spark, sf_medium).collect() if r["rule"] is None]
+    named = re.compile(r"casino-win|free-bets|ads-track|spam-farm|cheap-pills")
+    assert {r["verdict"] for r in found if named.search(r["host"])} == {"block"}
+    assert {r["verdict"] for r in found if not named.search(r["host"])} == {"allow"}
+
+
+def test_bad_names_are_whole_words(spark):
+    # Made-up host names.
+    hosts = ["ads.shop.com", "free-bets24.org", "uploads.org", "alphabets.com", "essex.ac.uk", "", None]
+    names = spark.createDataFrame([(h,) for h in hosts], "host string")
+    assert [r[0] for r in names.select(url_filter.has_bad_name(F.col("host"))).collect()] == [True, True, False, False, False, False, None]
+
+
+def test_a_host_far_worse_than_the_others_is_blocked(spark):
+    # Made-up outcomes: three in ten pages of one host are bad, one in a hundred of the others.
+    seen = [("http://poor.site.org/", int(i % 10 < 3)) for i in range(200)]
+    seen += [(f"http://h{h}.site.org/", int(i == 0)) for h in range(30) for i in range(100)]
+    outcomes = spark.createDataFrame(seen, "url string, bad int")
+    pages = outcomes.select("url").distinct().withColumn("page_id", F.monotonically_increasing_id())
+    blocked = url_filter.judge_urls(pages, outcomes, []).where("verdict = 'block'").collect()
+    assert [r["host"] for r in blocked] == ["poor.site.org"]
+
+
 def test_licence_statements(spark, sf_small):
     # Made-up paragraphs around real licence phrases.
     texts = {
