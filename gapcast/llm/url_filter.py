@@ -9,7 +9,8 @@ bound of its share of bad pages is high, either by itself or next to all pages.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from gapcast.llm.text import ascii_lower, staged
 
-# Public suffixes of two labels; any other suffix is the last label.
+# Common public suffixes of two labels, used where no full table is given.
 LONG_SUFFIXES = ("ac.uk", "co.in", "co.jp", "co.kr", "co.nz", "co.uk", "co.za", "com.au", "com.br", "com.cn", "com.mx", "com.tr", "gov.uk", "org.uk")
 
 # Words that gambling, adult, pill, advertising and spam sites carry in their names.
@@ -59,15 +60,32 @@ def first_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     return found
 
 
-def domain_and_suffix(host: Column) -> tuple[Column, Column]:
-    """Registered domain and public suffix of a host; the port is left out."""
+def domain_and_suffix(host: Column, suffixes: Iterable[str] = LONG_SUFFIXES) -> tuple[Column, Column]:
+    """Registered domain and public suffix of a host; the port is left out.
+
+    ``suffixes`` are rules as the public suffix list writes them: ``co.uk``,
+    ``*.ck`` for every name below ``ck``, and ``!www.ck`` for an exception.  The
+    longest one that fits holds; without one the suffix is the last label.  The
+    default knows a few common suffixes only: under any other long suffix,
+    unrelated sites count as one domain, so pass the full list for the open web.
+    """
     name = F.regexp_replace(host, r":\d*$", "")
-    last_two = F.substring_index(name, ".", -2)
-    is_long = last_two.isin(*LONG_SUFFIXES)
-    return (
-        F.when(is_long, F.substring_index(name, ".", -3)).otherwise(last_two),
-        F.when(is_long, last_two).otherwise(F.substring_index(name, ".", -1)),
-    )
+    plain, below, exceptions = defaultdict(list), defaultdict(list), defaultdict(list)
+    for rule in set(suffixes):
+        kind, text = (exceptions, rule[1:]) if rule[0] == "!" else (below, rule[2:]) if rule[:2] == "*." else (plain, rule)
+        kind[text.count(".") + 1].append(text)
+
+    def last(labels: int) -> Column:
+        return F.substring_index(name, ".", -labels)
+
+    # Later conditions are tried first: longer rules before shorter ones, exceptions before all.
+    found = [(last(n).isin(texts), n) for n, texts in plain.items() if n > 1]
+    found += [(last(n).isin(texts) & (last(n + 1) != last(n)), n + 1) for n, texts in below.items()]
+    found = sorted(found, key=lambda f: f[1]) + [(last(n).isin(texts), n - 1) for n, texts in exceptions.items()]
+    domain, suffix = last(2), last(1)
+    for fits, labels in found:
+        domain, suffix = F.when(fits, last(labels + 1)).otherwise(domain), F.when(fits, last(labels)).otherwise(suffix)
+    return domain, suffix
 
 
 def shrink(members: DataFrame) -> DataFrame:
@@ -89,15 +107,16 @@ def shrink(members: DataFrame) -> DataFrame:
     )
 
 
-def host_reputation(outcomes: DataFrame) -> DataFrame:
+def host_reputation(outcomes: DataFrame, suffixes: Iterable[str] = LONG_SUFFIXES) -> DataFrame:
     """Posterior share of bad pages for each host.
 
     ``outcomes`` has ``host`` and ``bad`` (0, 1, or null for a page that was not
     judged).  Returns ``host, mean, strength, overall``; the distribution is a
     beta with that mean and ``strength`` pages behind it, and ``overall`` is the
-    share of bad pages among all judged ones.
+    share of bad pages among all judged ones.  ``suffixes`` is the public suffix
+    list (see ``domain_and_suffix``).
     """
-    domain, suffix = domain_and_suffix(F.col("host"))
+    domain, suffix = domain_and_suffix(F.col("host"), suffixes)
     # Every level reads this table again, so the pages behind it are judged once.
     hosts = staged(
         outcomes.groupBy("host")
@@ -135,6 +154,7 @@ def judge_urls(
     most_bad: float = 0.5,
     deviations: float = 1.645,
     most_times: float = 2.0,
+    suffixes: Iterable[str] = LONG_SUFFIXES,
 ) -> DataFrame:
     """Allow or block every row of ``pages`` by its URL.
 
@@ -145,10 +165,11 @@ def judge_urls(
     deviations.  URLs that are null or have no
     ``://`` share the empty host; hosts without judged pages take their domain's
     share, and hosts missing from ``outcomes`` are allowed.  Repeated rows are
-    judged alike.  Other columns are not read.
+    judged alike.  Other columns are not read.  ``suffixes`` is the public suffix
+    list; the default is short (see ``domain_and_suffix``).
     """
     host, path = host_and_path(F.col("url"))
-    hosts = host_reputation(outcomes.select(host.alias("host"), "bad"))
+    hosts = host_reputation(outcomes.select(host.alias("host"), "bad"), suffixes)
     spread = F.sqrt(F.col("mean") * (1 - F.col("mean")) / (F.col("strength") + 1))
     is_bad = F.col("mean") - deviations * spread > F.least(F.lit(most_bad), most_times * F.col("overall"))
     return (

@@ -120,6 +120,26 @@ def test_bad_names_are_whole_words(spark):
     assert [r[0] for r in names.select(url_filter.has_bad_name(F.col("host"))).collect()] == [True, True, False, False, False, False, None]
 
 
+def test_domains_follow_the_given_suffixes(spark):
+    # Made-up hosts with their domain and suffix.
+    expected = {
+        "www.a.com.sg:80": ("a.com.sg", "com.sg"), "b.com.sg": ("b.com.sg", "com.sg"), "com.sg": ("com.sg", "com.sg"), "x.y.org": ("y.org", "org"),
+        "a.b.c.ck": ("b.c.ck", "c.ck"), "a.www.ck": ("www.ck", "ck"), "ck": ("ck", "ck"), "a.b.s3.host.com": ("b.s3.host.com", "s3.host.com"), "": ("", ""),
+    }
+    names = spark.createDataFrame([(h,) for h in expected], "host string")
+    columns = url_filter.domain_and_suffix(F.col("host"), ["com", "com.sg", "*.ck", "!www.ck", "s3.host.com", "host.com"])
+    assert {r[0]: (r[1], r[2]) for r in names.select("host", *columns).collect()} == expected
+
+
+def test_strangers_under_a_given_suffix_share_no_reputation(spark):
+    # Made-up outcomes: bad and good sites under one suffix, and an unjudged host of a good site.
+    seen = [("http://www.evil.com.sg/", 1)] * 400 + [(f"http://www.good{h}.com.sg/", 0) for h in range(3) for _ in range(20)]
+    outcomes = spark.createDataFrame([*seen, ("http://new.good1.com.sg/", None)], "url string, bad int")
+    pages = outcomes.select("url").distinct().withColumn("page_id", F.monotonically_increasing_id())
+    share = {r["host"]: r["bad_share"] for r in url_filter.judge_urls(pages, outcomes, [], suffixes=["com.sg"]).collect()}
+    assert share["new.good1.com.sg"] < 0.1 < 0.9 < share["www.evil.com.sg"]
+
+
 def test_a_host_far_worse_than_the_others_is_blocked(spark):
     # Made-up outcomes: three in ten pages of one host are bad, one in a hundred of the others.
     seen = [("http://poor.site.org/", int(i % 10 < 3)) for i in range(200)]
