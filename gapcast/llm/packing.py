@@ -42,16 +42,19 @@ def byte_letters() -> dict[str, int]:
 
 @cache
 def load_encoding(vocabulary: str) -> tiktoken.Encoding:
-    """The byte-pair encoding of a tokenizer file, whose ids are the merge ranks."""
+    """The byte-pair encoding of a tokenizer file, whose ids are the merge ranks.
+
+    The tokens added to the vocabulary keep the ids that the file gives them.
+    """
     letters = byte_letters()
     content = json.loads(vocabulary)
-    special = {t["content"] for t in content.get("added_tokens", [])}
+    added = {t["content"]: t["id"] for t in content.get("added_tokens", [])}
     ranks = {
         bytes(letters[c] for c in token): rank
         for token, rank in content["model"]["vocab"].items()
-        if token not in special
+        if token not in added
     }
-    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
 
 class Packer:
@@ -148,8 +151,8 @@ def pack_documents(
     sequence_id, offset, ids``.  ``start`` counts the document's tokens before
     the piece, ``offset`` the sequence's, and ``ids`` are little-endian unsigned
     32-bit numbers with ``ids_crc32`` as their checksum.  Each document ends with
-    ``end_id``, so a null or empty text is one token.  Strings that name special
-    tokens are ordinary text.  Rows that repeat a doc_id are packed one by one.
+    ``end_id``, so a null or empty text is one token.  A string that names an added
+    token of the file, such as ``<|endoftext|>``, is that one token.  Rows that repeat a doc_id are packed one by one.
     Sequences hold ``size`` tokens, except for the last ones of each task, whose
     lengths are powers of two.  ``tokenizer_file`` is a byte-level BPE file,
     by default ``byte_bpe_50k.json`` in the folder TOKENIZER_DIR names.  A task
@@ -183,7 +186,7 @@ def pack_documents(
         for batch in batches:
             closed = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = encoding.encode_ordinary(text.as_py() or "")
+                ids = encoding.encode(text.as_py() or "", allowed_special="all")
                 ids.append(end_id)
                 closed += packer.add(doc_id, np.array(ids, "<u4"))
                 if len(closed) >= 1000:

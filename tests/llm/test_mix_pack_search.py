@@ -65,7 +65,6 @@ def test_mix_of_odd_rows(spark):
 
 def check_packing(pieces, texts, size=2048):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     documents, sequences = defaultdict(list), defaultdict(list)
     for p in pieces:
         documents[p["doc_id"]].append(p)
@@ -93,8 +92,8 @@ def test_packed_documents(spark, odd_dir):
 
 
 def test_packing_with_few_open_windows_and_odd_texts(spark):
-    # Made-up texts, one of them naming a special token.
-    texts = dict(enumerate([None, "", "<|endoftext|>", "a b c " * 40_000, "é ñ 漢字 \u0000 x", *["word " * n for n in range(1, 300, 7)]]))
+    # Made-up texts, some of them naming a special token.
+    texts = dict(enumerate([None, "", "<|endoftext|>", "one  <|endoftext|><|endoftext|> two <|endoftext|", "a b c " * 40_000, "é ñ 漢字 \u0000 x", *["word " * n for n in range(1, 300, 7)]]))
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").withColumn("ids", F.lit(1)).coalesce(1)
     pieces = packing.pack_documents(docs, size=128, open_limit=5)
     check_packing(pieces.collect(), texts, 128)
