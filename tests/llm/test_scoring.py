@@ -162,3 +162,25 @@ def test_licence_statements(spark, sf_small):
     found = {(r["doc_id"], r["paragraph"]): r["family"] for r in licences.find_licences(docs, model).collect()}
     assert found == {(1, 1): "Apache-2.0", (2, 0): "MIT", (3, 0): "GPL"}
     assert licences.find_licences(docs.limit(0), model).count() == 0
+
+
+def test_licence_statements_in_long_lines(spark, sf_medium):
+    docs = read_table(spark, sf_medium, "documents")
+    words = " ".join(r["text"] for r in docs.where("lang = 'en' and length(text) > 3000").orderBy("doc_id").limit(40).collect()).split()
+    # Made-up lines: every known statement in the middle of 3,000 ordinary words, and one line with two of them.
+    known = [(family, sentence) for family, sentences in licences.TEMPLATES.items() for sentence in sentences]
+    lines = [" ".join([*words[:1500], sentence, *words[1500:3000]]) for _, sentence in known]
+    lines.append(" ".join([known[0][1], *words[:1000], "Released under the MIT License."]))
+    rows = spark.createDataFrame([*enumerate(lines), (0, lines[0])], "doc_id long, text string")
+    found = sorted((r["doc_id"], r["family"], r["text"]) for r in licences.find_licences(rows, licences.learn_licences(docs)).collect())
+    expected = [(i, family, lines[i]) for i, (family, _) in enumerate(known)] + [(0, known[0][0], lines[0])]
+    assert found == sorted([*expected, (len(known), "Apache-2.0", lines[-1]), (len(known), "MIT", lines[-1])])
+
+
+def test_windows_cover_the_text(spark):
+    for count in (0, 1, 7, 8, 9, 12, 13, 100):
+        text = "(" + ", ".join(f"word{i}" for i in range(count)) + ")."
+        parts = spark.createDataFrame([(text,)], "text string").select(licences.windows_of(F.col("text"), 8)).first()[0]
+        assert parts[0][0] == "(" and parts[-1].endswith(").")
+        assert {w for p in parts for w in re.findall(r"\w+", p)} == set(re.findall(r"\w+", text))
+        assert all(len(re.findall(r"\w+", p)) <= 8 for p in parts)
