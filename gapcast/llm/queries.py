@@ -14,6 +14,7 @@ from gapcast.llm import (
     language_id,
     licences,
     line_dedup,
+    minhash,
     mixing,
     packing,
     simhash,
@@ -107,3 +108,9 @@ def licence_statements(spark: SparkSession, folder: str) -> DataFrame:
     """Every licence statement in the documents."""
     docs = read_table(spark, folder, "documents")
     return licences.find_licences(docs, licences.learn_licences(docs))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate group of every document by its pairs of neighbouring words."""
+    groups = minhash.near_duplicates(read_table(spark, folder, "documents"), size=2)
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
