@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from gapcast.llm.components import connected_components
 from gapcast.llm.text import staged
+from gapcast.session import bounded_broadcast
 
 # With a prime number of slots, start + rank * step visits every slot once, and two
 # slots get any two ranks equally often, as in a random order.
@@ -37,6 +38,9 @@ UNSET = np.iinfo(np.uint64).max
 RANKED_AT_ONCE = 1 << 18
 COMPARED_AT_ONCE = 1 << 21
 
+# Most documents whose ids are sent to every task that reads texts: 8 MB of ids.
+HOLDERS_SENT = 1_000_000
+
 SIGNED = "doc_id long, n_shingles long, set binary, bands array<long>"
 
 
@@ -125,17 +129,23 @@ def signed_documents(docs: DataFrame, size: int) -> DataFrame:
 
 
 def full_sets(docs: DataFrame, sets: DataFrame, size: int) -> DataFrame:
-    """``set, shingles`` of the wanted ``sets`` (set, first_id), read from the texts again."""
+    """``id, n_shingles, shingles`` of ``sets`` (id, set, first_id), read from the texts again."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [shingle_hashes(t.as_py(), size) for t in batch["text"]]
-            columns = [pa.array([set_name(s) for s in found], pa.binary()), pa.array([s.tobytes() for s in found], pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["set", "shingles"])
+            columns = [
+                pa.array([set_name(s) for s in found], pa.binary()),
+                pa.array([len(s) for s in found], pa.int64()),
+                pa.array([s.tobytes() for s in found], pa.binary()),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, ["set", "n_shingles", "shingles"])
 
-    holders = sets.select(F.col("first_id").alias("holder")).distinct()
+    # A short list of documents goes to the texts; only for a long one the texts are shuffled.
+    holders = bounded_broadcast(sets.select(F.col("first_id").alias("holder")).distinct(), HOLDERS_SENT)
     texts = docs.select("doc_id", "text").join(holders, F.col("doc_id").eqNullSafe(F.col("holder")), "left_semi")
-    return texts.select("text").mapInArrow(read, "set binary, shingles binary").dropDuplicates(["set"])
+    found = texts.select("text").mapInArrow(read, "set binary, n_shingles long, shingles binary")
+    return found.join(sets.select("id", "set"), "set").drop("set").dropDuplicates(["id"])
 
 
 def compare_blocks(similarity: float):
@@ -152,8 +162,7 @@ def compare_blocks(similarity: float):
             owner = np.repeat(np.arange(len(sizes)), sizes)
             order = np.argsort(shingles, kind="stable")
             shingles, owner = shingles[order], owner[order]
-            groups = np.unique(np.array([*members["group"].to_pylist(), *asks["group"].to_pylist()], "V16"), return_inverse=True)[1]
-            theirs, own = groups[: len(members)], groups[len(members) :]
+            theirs, own = members["group"].to_numpy(), asks["group"].to_numpy()
             wanted, lengths = unpacked(asks)
             first, last = np.searchsorted(shingles, wanted), np.searchsorted(shingles, wanted, "right")
             for i, end in enumerate(np.cumsum(lengths)):
@@ -165,7 +174,7 @@ def compare_blocks(similarity: float):
                 hits = np.flatnonzero(near & (theirs != own[i]))
                 links += [(i, j) for j in hits[np.unique(theirs[hits], return_index=True)[1]]]
         a, b = zip(*links) if links else ((), ())
-        take = lambda side, rows: side["set"].combine_chunks().take(pa.array(rows, pa.int64()))
+        take = lambda side, rows: side["id"].take(pa.array(rows, pa.int64()))
         return pa.table([take(asks, a), take(members, b)], ["a", "b"])
 
     return compare
@@ -174,11 +183,12 @@ def compare_blocks(similarity: float):
 def similar_links(asks: DataFrame, members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """Links ``a, b`` between asking sets and members of the same family.
 
-    Both sides have ``family, set, group, n_shingles``.  A family is cut into blocks by the
+    Both sides have ``family, id, group``.  A family is cut into blocks by the
     number of its shingles, and each asking block meets each block of members.  Sets of
     one group are not compared, and a set is linked to one member of each other group.
     """
-    blocks = lambda side, name: side.groupBy("family").agg(
+    sizes = sets.select("id", "n_shingles")
+    blocks = lambda side, name: side.join(sizes, "id").groupBy("family").agg(
         F.ceil(F.sum("n_shingles") / COMPARED_AT_ONCE).cast("int").alias(name)
     )
     counts = blocks(asks, "asking").join(blocks(members, "asked"), "family")
@@ -188,38 +198,38 @@ def similar_links(asks: DataFrame, members: DataFrame, sets: DataFrame, similari
     def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
         return (
             side.join(counts, "family")
-            .withColumn(own, F.pmod(F.xxhash64("set"), F.col(own)).cast("int"))
+            .withColumn(own, F.pmod(F.xxhash64("id"), F.col(own)).cast("int"))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-            .join(sets, "set")
+            .join(sets, "id")
             # New names for the columns: both sides may come from one table.
-            .select(*[F.col(c).alias(c) for c in (*keys, "set", "group", "shingles")])
+            .select(*[F.col(c).alias(c) for c in (*keys, "id", "group", "shingles")])
         )
 
     grouped = dealt(asks, "asking", "asked").groupBy(*keys).cogroup(dealt(members, "asked", "asking").groupBy(*keys))
-    return grouped.applyInArrow(compare_blocks(similarity), "a binary, b binary")
+    return grouped.applyInArrow(compare_blocks(similarity), "a long, b long")
 
 
-def set_links(docs: DataFrame, sets: DataFrame, size: int, similarity: float) -> tuple[DataFrame, DataFrame]:
-    """Links between the distinct ``sets`` (set, first_id, n_shingles, bands), from both steps."""
-    met = sets.select("set", "first_id", "n_shingles", F.explode("bands").alias("bucket"))
-    buckets = met.groupBy("bucket").agg(F.min("set").alias("leader"), F.count(F.lit(1)).alias("n"))
+def set_links(docs: DataFrame, sets: DataFrame, size: int, similarity: float) -> DataFrame:
+    """Links ``a, b`` between the distinct ``sets`` (id, set, first_id, bands), from both steps."""
+    met = sets.select("id", F.explode("bands").alias("bucket"))
+    buckets = met.groupBy("bucket").agg(F.min("id").alias("leader"), F.count(F.lit(1)).alias("n"))
     met = staged(met.join(buckets.where("n > 1"), "bucket"), "buckets")
-    full = staged(full_sets(docs, met, size), "sets")
+    wanted = sets.select("id", "set", "first_id").join(met.select("id").distinct(), "id", "left_semi")
+    full = staged(full_sets(docs, staged(wanted, "wanted"), size), "sets")
 
-    stars = staged(met.select(F.col("leader").alias("family"), "set", F.col("set").alias("group"), "n_shingles").distinct(), "stars")
-    first = staged(similar_links(stars.where("set = family"), stars.where("set <> family"), full, similarity), "links")
+    stars = staged(met.select(F.col("leader").alias("family"), "id", F.col("id").alias("group")).distinct(), "stars")
+    first = staged(similar_links(stars.where("id = family"), stars.where("id <> family"), full, similarity), "links")
 
-    grouped = connected_components(first).select(F.col("node").alias("set"), F.col("root"))
-    open_sets = met.where("n > 2").join(grouped, "set", "left").withColumn("group", F.coalesce("root", "set"))
-    shares = open_sets.groupBy("bucket", "group").agg(F.count(F.lit(1)).alias("share"))
+    grouped = connected_components(first).withColumnRenamed("node", "id")
+    crowded = met.where("n > 2").join(grouped, "id", "left").withColumn("group", F.coalesce("root", "id"))
+    shares = crowded.groupBy("bucket", "group").agg(F.count(F.lit(1)).alias("share"))
     largest = shares.groupBy("bucket").agg(
         F.max(F.struct("share", "group"))["group"].alias("family"), F.count(F.lit(1)).alias("groups")
     )
     families = staged(
-        open_sets.join(largest.where("groups > 1"), "bucket").select("family", "set", "group", "n_shingles").distinct(),
-        "families",
+        crowded.join(largest.where("groups > 1"), "bucket").select("family", "id", "group").distinct(), "families"
     )
-    return first, similar_links(families.where("group <> family"), families, full, similarity)
+    return first.union(similar_links(families.where("group <> family"), families, full, similarity))
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -241,12 +251,12 @@ def near_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8) ->
     sets = staged(
         signed.where("n_shingles > 0")
         .groupBy("set")
-        .agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")),
+        .agg(F.min("doc_id").alias("first_id"), F.first("bands").alias("bands"))
+        .withColumn("id", F.monotonically_increasing_id()),
         "distinct_sets",
     )
-    first, second = set_links(docs, sets, size, similarity)
-    members = connected_components(first.union(second)).withColumnRenamed("node", "set")
-    rooted = sets.join(members, "set", "left").select("set", "first_id", F.coalesce("root", "set").alias("root"))
+    members = connected_components(set_links(docs, sets, size, similarity)).withColumnRenamed("node", "id")
+    rooted = sets.select("id", "set", "first_id").join(members, "id", "left").withColumn("root", F.coalesce("root", "id"))
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     groups = rooted.join(smallest, "root").select("set", "component_id")
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
