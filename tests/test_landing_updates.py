@@ -8,6 +8,7 @@ from gapcast.plans import features, model, refresh
 from gapcast.sources import archives, csv_files
 from gapcast.sources import delivery_store as ds
 from gapcast.sources.deliveries import current_file_rows
+from gapcast.sources.session_table import newest_version
 from gapcast.sources.tables import market_version, read_table
 from gapcast.streaming import ingest
 
@@ -59,16 +60,17 @@ def test_a_stream_goes_on_after_a_restart(spark, sf_small, tmp_path):
         assert ingest.current_bars(spark, store).count() == 2 * (day - 1)
 
 
-def test_a_run_stopped_before_its_rebuild_recovers(spark, sf_small, tmp_path):
+def test_a_run_stopped_before_its_table_recovers(spark, sf_small, tmp_path):
     store = str(tmp_path / "store")
     eq, fo = read_table(spark, sf_small, "eq_bhav"), read_table(spark, sf_small, "fo_bhav")
-    refresh.refresh_run(spark, eq, fo, store, rebuild=False)
+    ds.apply_deliveries(spark, f"{store}/{refresh.BARS_STORE}", eq)
+    ds.apply_deliveries(spark, f"{store}/{refresh.OI_STORE}", fo, refresh.open_interest_partials)
     changed, table = refresh.refresh_run(spark, eq, fo, store)
     assert changed == 0
     assert sorted(table.collect()) == sorted(features.feature_panel(spark, sf_small).select(*table.columns).collect())
-    built = spark.read.parquet(f"{store}/{refresh.BUILT}").count()
+    built = newest_version(spark, f"{store}/{refresh.FEATURES}")
     refresh.refresh_run(spark, eq, fo, store)
-    assert spark.read.parquet(f"{store}/{refresh.BUILT}").count() == built
+    assert newest_version(spark, f"{store}/{refresh.FEATURES}") == built
 
 
 def test_a_replay_goes_on_from_a_filled_store(spark, sf_small, tmp_path, monkeypatch):
