@@ -11,6 +11,9 @@ from gapcast.operators.open_interest import open_interest_totals
 from gapcast.plans.inputs import derivative_rows, equity_rows, listed_rows, watchlisted_rows
 from gapcast.session import work_dir
 from gapcast.sources.csv_files import FEATURE_SCHEMA, read_csv_table, write_csv_table
+from gapcast.sources.daily_csv import DERIVATIVE_COLUMNS, EQUITY_COLUMNS, read_daily_folder
+from gapcast.sources.deliveries import clean_doubles
+from gapcast.sources.store import write_by_date
 
 
 def watchlist_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,3 +64,21 @@ def open_interest_summary(spark: SparkSession, folder: str) -> DataFrame:
         "SYMBOL", "DATE", "CALL_OI", "PUT_OI", "PCR"
     )
 
+
+
+def csv_folder_features(spark: SparkSession, equity: str, derivatives: str, out: str | None = None) -> DataFrame:
+    """The labelled feature table of every symbol in two folders of plain daily CSV files.
+
+    All rows are first stored as Parquet by session below ``out``, in ``bars`` and
+    ``contracts``, with every column that any file has.  The feature table is then written
+    to ``features`` as CSV, sorted by SYMBOL then DATE, and read back.  A file counts if its
+    name ends in ``.csv``; files of one name cannot repeat, so there are no later deliveries.
+    """
+    out = out or work_dir(spark, "csv_backfill")
+    stored = []
+    for folder, columns, name in ((equity, EQUITY_COLUMNS, "bars"), (derivatives, DERIVATIVE_COLUMNS, "contracts")):
+        rows = clean_doubles(read_daily_folder(spark, folder, columns))
+        write_by_date(rows, f"{out}/{name}")
+        stored.append(spark.read.schema(rows.schema).parquet(f"{out}/{name}"))
+    write_csv_table(feature_table(*stored).orderBy("SYMBOL", "DATE"), f"{out}/features")
+    return read_csv_table(spark, f"{out}/features", FEATURE_SCHEMA)

@@ -186,36 +186,6 @@ def derivative_lines(unpacked: DataFrame, segment: str | None = DERIVATIVES) ->
     return _typed(unpacked, segment, DERIVATIVE_TYPES)
 
 
-def _csv_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for path, content in zip(batch["path"], batch["content"]):
-            name = posixpath.basename(path)
-            try:
-                rows = parse_csv(path, name, bytes(content).decode("utf-8-sig"))
-            except (UnicodeDecodeError, csv.Error) as e:
-                rec = _empty_record(KIND_REJECT, path)
-                rec["reason"] = f"unreadable file: {type(e).__name__}: {e}"
-                rows = [rec]
-            yield pd.DataFrame.from_records(rows, columns=UNPACKED_SCHEMA.fieldNames())
-
-
-def read_csv_folder(spark, folder: str) -> DataFrame:
-    """The long table of every ``*.csv`` file directly in ``folder`` (not recursive).
-
-    Each file is matched on its own header, so files of different column
-    orders read correctly in one scan; the session date comes from the file
-    name.  Take ``equity_lines(..., segment=None)`` or
-    ``derivative_lines(..., segment=None)`` of the result.
-    """
-    files = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.csv")
-        .option("recursiveFileLookup", "false")
-        .load(folder)
-    )
-    return files.select("path", "content").mapInPandas(_csv_batches, UNPACKED_SCHEMA)
-
-
 def rejects(unpacked: DataFrame) -> DataFrame:
     """One row per archive that could not be read: path and reason."""
     return unpacked.where(F.col("kind") == KIND_REJECT).select("path", "reason")

@@ -60,21 +60,6 @@ def test_unpack_outputs_and_rejects(spark):
     assert status["cm08JAN2024bhav.csv.zip"] == (False, 0)
 
 
-def test_csv_folder_reads_each_layout_by_its_header(spark, tmp_path):
-    folder = tmp_path / "equities"
-    folder.mkdir()
-    (folder / "cm04JAN2024bhav.csv").write_text(EQ_A)
-    (folder / "cm05JAN2024bhav.csv").write_text(EQ_B)
-    (folder / "readme.txt").write_text("not a daily file")
-    lines = archives.equity_lines(archives.read_csv_folder(spark, str(folder)), segment=None).collect()
-    got = sorted((r.DATE, r.line, r.SYMBOL, r.CLOSE) for r in lines)
-    assert got == [
-        (dt.date(2024, 1, 4), 1, "AAA", 10.8),
-        (dt.date(2024, 1, 4), 2, "BBB", 4.5),
-        (dt.date(2024, 1, 5), 1, "CCC ", 20.5),
-    ]
-
-
 def test_missing_feature_table_reads_empty(spark, tmp_path):
     from gapcast.sources.csv_files import FEATURE_SCHEMA, read_csv_table
 
