@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gapcast.llm.text import ascii_lower
+from gapcast.llm.text import ascii_lower, whole_row
 
 SMALLEST_LONG = -(2**63)
 
@@ -67,10 +67,9 @@ def drop_duplicates(
     All columns of ``docs`` are returned as they are.
     """
     text = normalised(F.col("text"))
-    row = F.struct(*[docs[c] for c in docs.columns])
     order = F.coalesce(F.col("doc_id"), F.lit(SMALLEST_LONG))
     return (
-        docs.select(hash_text(text).alias("hash"), text.alias("key"), order.alias("order"), row.alias("row"))
+        docs.select(hash_text(text).alias("hash"), text.alias("key"), order.alias("order"), whole_row(docs).alias("row"))
         .groupBy("hash", "key")
         .agg(F.max_by("row", "order").alias("row"))
         .select("row.*")

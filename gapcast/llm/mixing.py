@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapcast.llm.text import staged, word_count
+from gapcast.llm.text import staged, whole_row, word_count
 
 SOURCE_LIMIT = 100_000
 BLOCK_DOCUMENTS = 5_000
@@ -126,10 +126,12 @@ def sample_units(units: DataFrame, seed: int) -> DataFrame:
         def settle_block(rows: pd.DataFrame) -> pd.DataFrame:
             return settle(rows, last, seed)
 
-        blocks = F.create_map(*[F.lit(x) for s, n in counts.items() for x in (s, -(-n // BLOCK_DOCUMENTS))])
-        block = F.pmod(F.xxhash64("doc_id", F.lit(seed)), blocks[F.col("source_no")])
+        # One row per source, whose number is bounded.
+        rows = [(source, -(-n // BLOCK_DOCUMENTS)) for source, n in counts.items()]
+        blocks = units.sparkSession.createDataFrame(rows, "source_no int, blocks long")
+        block = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.col("blocks"))
         flown = staged(
-            waiting.groupBy("source_no", (F.lit(0) if last else block).alias("block")).applyInPandas(
+            waiting.join(F.broadcast(blocks), "source_no").groupBy("source_no", (F.lit(0) if last else block).alias("block")).applyInPandas(
                 settle_block, UNIT_SCHEMA
             ),
             "mixing",
@@ -198,8 +200,6 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
         .groupBy(F.col("doc_id").alias("mixed_document"))
         .agg(F.min("copies").alias("mixed_copies"))
     )
-    times = F.coalesce("mixed_copies", F.lit(1))
-    repeats = F.explode(F.array_repeat(F.lit(0), times)).alias("repeat")
-    return docs.join(taken, docs["doc_id"] == taken["mixed_document"], "left").select(
-        *[docs[c] for c in docs.columns], repeats
-    ).select(*[F.col(c) for c in docs.columns])
+    joined = docs.join(taken, docs["doc_id"] == taken["mixed_document"], "left")
+    times = F.coalesce(taken["mixed_copies"], F.lit(1))
+    return joined.select(F.explode(F.array_repeat(whole_row(docs), times)).alias("row")).select("row.*")

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import cache
@@ -20,11 +21,15 @@ import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from tokenizers import Tokenizer
 
 # How a text is split before byte pairs are merged: contractions, then letters,
 # digits or other signs with an optional space before them, then white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# White space of more characters goes to the slower encoder.
+LONG_SPACE = 100_000
+
 NUMBERS = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
 PIECES = pa.schema([(name, pa.int64()) for name in NUMBERS] + [("ids", pa.binary())])
 
@@ -57,6 +62,21 @@ def load_encoding(vocabulary: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
 
+@cache
+def load_tokenizer(vocabulary: str) -> Tokenizer:
+    return Tokenizer.from_str(vocabulary)
+
+
+def token_ids(text: str, vocabulary: str) -> list[int]:
+    """The ids of ``text`` in the tokenizer file ``vocabulary``, without special tokens around it.
+
+    The fast encoder cannot split very long white space, so such a text goes to the slower one.
+    """
+    if len(text) > LONG_SPACE and max(map(len, re.findall(r"\s+", text)), default=0) > LONG_SPACE:
+        return load_tokenizer(vocabulary).encode(text, add_special_tokens=False).ids
+    return load_encoding(vocabulary).encode(text, allowed_special="all")
+
+
 class Packer:
     """Places documents into windows of ``size`` tokens, one at a time.
 
@@ -164,7 +184,7 @@ def pack_documents(
         vocabulary = file.read()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, packer = load_encoding(vocabulary), Packer(size, open_limit)
+        packer = Packer(size, open_limit)
         number = TaskContext.get().partitionId() << 40
 
         def rows(closed: list[list]) -> pa.RecordBatch:
@@ -186,7 +206,7 @@ def pack_documents(
         for batch in batches:
             closed = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = encoding.encode(text.as_py() or "", allowed_special="all")
+                ids = token_ids(text.as_py() or "", vocabulary)
                 ids.append(end_id)
                 closed += packer.add(doc_id, np.array(ids, "<u4"))
                 if len(closed) >= 1000:

@@ -76,12 +76,12 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block every page by rules and by its host's share of bad pages.
 
-    A page is bad if its host is named like an unwanted site or its text is junk.
+    A page is bad if its text is junk or toxic, as a model of the labelled documents judges it.
     """
     pages = read_table(spark, folder, "pages")
-    host, _ = url_filter.host_and_path(F.col("url"))
-    bad = F.when(url_filter.has_bad_name(host), 1).otherwise(url_filter.is_junk(F.col("html")))
-    outcomes = pages.select("url", bad.alias("bad"))
+    model = toxicity.learn_toxicity(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+    toxic = toxicity.toxicity(url_filter.visible_text(F.col("html")), model) >= 0.5
+    outcomes = pages.select("url", F.greatest(url_filter.is_junk(F.col("html")), toxic.cast("int")).alias("bad"))
     return url_filter.judge_urls(pages, outcomes, URL_RULES)
 
 

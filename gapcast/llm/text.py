@@ -22,6 +22,11 @@ def ascii_lower(text: Column) -> Column:
     )
 
 
+def whole_row(df: DataFrame) -> Column:
+    """All columns of ``df`` as one struct, whatever characters their names hold."""
+    return F.struct(*[df["`" + c.replace("`", "``") + "`"] for c in df.columns])
+
+
 def word_count(text: Column) -> Column:
     """Number of words in ``text``; null counts as empty."""
     return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(WORD)).cast("long")

@@ -94,7 +94,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = TRAI
 
     At most about ``max_documents`` labelled documents, drawn by a hash of their
     ids, are used; all of them where there are fewer.  Null labels teach nothing
-    and null texts count as empty.  The fit runs in one task on this bounded set.
+    and null texts count as empty; other columns are not read.  The fit runs in one task on this bounded set.
     """
     known = labels.where("toxic is not null and doc_id is not null").select(
         F.col("doc_id").alias("labelled"), F.col("toxic").cast("int").alias("toxic")
@@ -115,9 +115,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = TRAI
             {"index": [model.index.tolist()], "weight": [model.weight.tolist()], "intercept": [model.intercept]}
         )
 
-    examples = docs.join(chosen, docs["doc_id"] == chosen["labelled"]).select(
-        F.xxhash64("labelled").alias("turn"), "toxic", distinct_features(docs["text"]).alias("features")
-    )
+    texts = docs.select("doc_id", "text").join(chosen, F.col("doc_id") == F.col("labelled"))
+    examples = texts.select(F.xxhash64("labelled").alias("turn"), "toxic", distinct_features("text").alias("features"))
     fitted = examples.groupBy().applyInPandas(fit, "index array<int>, weight array<float>, intercept double").collect()
     if not fitted:
         return fit_ftrl([], [])

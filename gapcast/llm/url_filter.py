@@ -21,12 +21,6 @@ from gapcast.llm.text import ascii_lower, staged
 # Common public suffixes of two labels, used where no full table is given.
 LONG_SUFFIXES = ("ac.uk", "co.in", "co.jp", "co.kr", "co.nz", "co.uk", "co.za", "com.au", "com.br", "com.cn", "com.mx", "com.tr", "gov.uk", "org.uk")
 
-# Words that gambling, adult, pill, advertising and spam sites carry in their names.
-BAD_WORDS = (
-    "ads", "adserver", "adult", "bet", "bets", "betting", "casino", "casinos", "cialis", "escort", "escorts", "gambling", "jackpot", "pills",
-    "poker", "porn", "porno", "roulette", "sex", "slots", "spam", "viagra", "xxx",
-)
-
 # How far the members of a level may agree with or differ from their parent.
 LEAST_SPREAD, MOST_SPREAD = 1e-3, 0.5
 
@@ -134,14 +128,14 @@ def host_reputation(outcomes: DataFrame, suffixes: Iterable[str] = LONG_SUFFIXES
     return shrink(hosts.join(above, "domain")).select("host", "mean", "strength", F.lit(float(overall)).alias("overall"))
 
 
-def has_bad_name(host: Column, words: Sequence[str] = BAD_WORDS) -> Column:
-    """Whether one of ``words`` stands in a lower-case host name, with no letter next to it."""
-    return host.rlike(rf"(?<!\p{{L}})({'|'.join(words)})(?!\p{{L}})")
+def visible_text(html: Column) -> Column:
+    """The text of a page without its tags, scripts and styles."""
+    return F.regexp_replace(html, r"(?s)<(script|style)\b.*?</\1>|<[^>]*>", "")
 
 
 def is_junk(html: Column, signs: str = "#%*$", most: float = 0.02) -> Column:
     """1 for a page whose visible text is littered with signs, 0 for others, null without text."""
-    visible = F.regexp_replace(html, r"(?s)<(script|style)\b.*?</\1>|<[^>]*>", "")
+    visible = visible_text(html)
     length = F.length(visible)
     litter = length - F.length(F.translate(visible, signs, ""))
     return F.when(length > 0, (litter / length > most).cast("int"))

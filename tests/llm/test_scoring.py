@@ -106,18 +106,28 @@ def test_bad_hosts_are_blocked_and_small_ones_follow_their_domain(spark):
     assert verdict["once.good.org"] == verdict["h3.good.org"] == "allow"
 
 
-def test_hosts_with_bad_names_are_blocked(spark, sf_medium):
-    found = [r for r in queries.page_verdicts(spark, sf_medium).collect() if r["rule"] is None]
-    named = re.compile(r"casino-win|free-bets|ads-track|spam-farm|cheap-pills")
-    assert {r["verdict"] for r in found if named.search(r["host"])} == {"block"}
-    assert {r["verdict"] for r in found if not named.search(r["host"])} == {"allow"}
-
-
-def test_bad_names_are_whole_words(spark):
-    # Made-up host names.
-    hosts = ["ads.shop.com", "free-bets24.org", "uploads.org", "alphabets.com", "essex.ac.uk", "", None]
-    names = spark.createDataFrame([(h,) for h in hosts], "host string")
-    assert [r[0] for r in names.select(url_filter.has_bad_name(F.col("host"))).collect()] == [True, True, False, False, False, False, None]
+def test_reputation_equals_a_plain_computation(spark):
+    # Made-up counts of bad and of all judged pages, for hosts of two domains under two suffixes.
+    seen = {"a.x.com": (9, 10), "b.x.com": (1, 2), "a.y.org": (0, 30), "b.y.org": (3, 40), "c.y.org": (0, 0)}
+    rows = [(h, int(i < bad)) for h, (bad, n) in seen.items() for i in range(n)] + [("c.y.org", None)]
+    found = {r["host"]: r for r in url_filter.host_reputation(spark.createDataFrame(rows, "host string, bad int")).collect()}
+
+    def shrunk(groups, prior):
+        """Posterior means of one level, from (bad, total) per group and the group's prior."""
+        judged = [(b, n, prior[g]) for g, (b, n) in groups.items() if n]
+        excess = sum(n * (b / n - p) ** 2 - p * (1 - p) for b, n, p in judged)
+        room = sum((n - 1) * p * (1 - p) for _, n, p in judged)
+        weight = 1 / min(max(excess / room, 1e-3), 0.5) - 1
+        return {g: (b + weight * prior[g]) / (n + weight) for g, (b, n) in groups.items()}
+
+    def level(labels):
+        names = {h: ".".join(h.split(".")[-labels:]) for h in seen}
+        return {g: tuple(sum(seen[h][i] for h in seen if names[h] == g) for i in (0, 1)) for g in names.values()}
+
+    means = shrunk(level(1), dict.fromkeys(level(1), 13 / 82))
+    for labels in (2, 3):
+        means = shrunk(level(labels), {g: means[g.split(".", 1)[1]] for g in level(labels)})
+    assert {h: r["mean"] for h, r in found.items()} == pytest.approx(means)
 
 
 def test_domains_follow_the_given_suffixes(spark):
