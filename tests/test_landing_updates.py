@@ -60,6 +60,34 @@ def test_a_stream_goes_on_after_a_restart(spark, sf_small, tmp_path):
         assert ingest.current_bars(spark, store).count() == 2 * (day - 1)
 
 
+def test_a_label_appears_and_changes_across_a_restart(spark, sf_small, tmp_path):
+    bars, options, store, checkpoint = (str(tmp_path / n) for n in ("bars", "options", "store", "checkpoint"))
+    like = read_table(spark, sf_small, "fo_bhav")
+
+    def land(day, landed):
+        file_rows(spark, sf_small, day, ["A"], landed).coalesce(1).write.mode("append").parquet(bars)
+        option = {"INSTRUMENT": "OPTSTK", "OPTION_TYP": "CE", "SYMBOL": "A", "OPEN_INT": 5, "landed_at": landed,
+                  "file_name": f"fo{day:02d}JAN2024bhav.csv"}
+        rows = spark.createDataFrame([tuple(option.get(c) for c in like.columns)], like.schema)
+        rows.coalesce(1).write.mode("append").parquet(options)
+
+    def run():
+        streams = [ingest.read_delivery_stream(spark, folder) for folder in (bars, options)]
+        ingest.label_update(spark, *streams, store, checkpoint)
+        changes = ingest.emitted_changes(spark, store).orderBy("batch", "DATE").collect()
+        return [(r["batch"], r["DATE"].day, r["NEXT_OPEN"]) for r in changes]
+
+    land(2, AT)
+    assert run() == []
+    land(4, AT + dt.timedelta(hours=1))
+    assert run() == [(1, 2, 104.0)]
+    land(3, AT + dt.timedelta(hours=2))  # a late file between the two
+    assert run() == [(1, 2, 104.0), (2, 2, 103.0), (2, 3, 104.0)]
+    assert {(r["DATE"].day, r["NEXT_OPEN"]) for r in ingest.current_panel(spark, store).collect()} == {(2, 103.0), (3, 104.0)}
+    ingest.emit_changes(spark, store, 2)  # as after a restart of the same batch
+    assert len(run()) == 3
+
+
 def test_a_run_stopped_before_its_table_recovers(spark, sf_small, tmp_path):
     store = str(tmp_path / "store")
     eq, fo = read_table(spark, sf_small, "eq_bhav"), read_table(spark, sf_small, "fo_bhav")
