@@ -83,7 +83,7 @@ def test_a_label_appears_and_changes_across_a_restart(spark, sf_small, tmp_path)
     assert run() == [(1, 2, 104.0)]
     land(3, AT + dt.timedelta(hours=2))  # a late file between the two
     assert run() == [(1, 2, 104.0), (2, 2, 103.0), (2, 3, 104.0)]
-    assert {(r["DATE"].day, r["NEXT_OPEN"]) for r in ingest.current_panel(spark, store).collect()} == {(2, 103.0), (3, 104.0)}
+    assert {(r["DATE"].day, r["NEXT_OPEN"]) for r in refresh.current_features(spark, store).collect()} == {(2, 103.0), (3, 104.0)}
     ingest.emit_changes(spark, store, 2)  # as after a restart of the same batch
     assert len(run()) == 3
 
@@ -93,8 +93,8 @@ def test_a_run_stopped_before_its_table_recovers(spark, sf_small, tmp_path):
     eq, fo = read_table(spark, sf_small, "eq_bhav"), read_table(spark, sf_small, "fo_bhav")
     ds.apply_deliveries(spark, f"{store}/{refresh.BARS_STORE}", eq)
     ds.apply_deliveries(spark, f"{store}/{refresh.OI_STORE}", fo, refresh.open_interest_partials)
-    changed, table = refresh.refresh_run(spark, eq, fo, store)
-    assert changed == 0
+    assert refresh.refresh_run(spark, eq, fo, store) == 0
+    table = refresh.current_features(spark, store)
     assert sorted(table.collect()) == sorted(features.feature_panel(spark, sf_small).select(*table.columns).collect())
     built = newest_version(spark, f"{store}/{refresh.FEATURES}")
     refresh.refresh_run(spark, eq, fo, store)
