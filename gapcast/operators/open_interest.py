@@ -97,6 +97,43 @@ def max_oi_strikes(contracts: DataFrame) -> DataFrame:
     )
 
 
+def max_pain(chain: DataFrame) -> DataFrame:
+    """Per symbol, session and expiry, the strike at which option holders are paid least.
+
+    ``chain`` holds rows of ``option_chain``.  A price of S pays every call below it and
+    every put above it, so running sums over the strikes give all payouts in one pass.
+    They are exact decimals: strikes count to four places.  Ties go to the lowest strike;
+    groups without any open interest have no row.
+    """
+    keys = ["SYMBOL", "DATE", "EXPIRY"]
+    price = F.col("STRIKE_PR").cast("decimal(18,4)")
+    calls, puts = (F.coalesce(F.col(c), F.lit(0)) for c in ("call_oi", "put_oi"))
+    # A window holds one row per listed strike of one expiry.
+    strikes = Window.partitionBy(*keys).orderBy("STRIKE_PR")
+    up_to, onwards = (
+        strikes.rowsBetween(Window.unboundedPreceding, Window.currentRow),
+        strikes.rowsBetween(Window.currentRow, Window.unboundedFollowing),
+    )
+    total = lambda value, rows: F.sum(value.cast("decimal(38,4)")).over(rows)
+    rows = chain.where(F.col("STRIKE_PR") > 0).select(
+        *keys, "STRIKE_PR", price.alias("price"), calls.alias("calls"), puts.alias("puts")
+    )
+    call_value, put_value = (F.col(c) * F.col("price") for c in ("calls", "puts"))
+    summed = rows.select(
+        *keys, "STRIKE_PR", "price", "calls", "puts",
+        F.sum("calls").over(up_to).alias("calls_below"), total(call_value, up_to).alias("call_value"),
+        F.sum("puts").over(onwards).alias("puts_above"), total(put_value, onwards).alias("put_value"),
+    )
+    payout = (F.col("calls_below") - F.col("puts_above")) * F.col("price") - F.col("call_value") + F.col("put_value")
+    return (
+        summed.select(*keys, "STRIKE_PR", payout.alias("payout"), ((F.col("calls") != 0) | (F.col("puts") != 0)).alias("held"))
+        .groupBy(*keys)
+        .agg(F.min(F.struct(F.round("payout", 2), "STRIKE_PR", "payout")).alias("least"), F.bool_or("held").alias("held"))
+        .where("held")
+        .select(*keys, F.col("least.STRIKE_PR").alias("max_pain"), F.col("least.payout").cast("double").alias("payout"))
+    )
+
+
 def oi_day_change(summary: DataFrame) -> DataFrame:
     """Change of call and put open interest against the symbol's previous session."""
     w = Window.partitionBy("SYMBOL").orderBy("DATE")

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from gapcast.operators import gap_stats
 from gapcast.operators.features import feature_table
+from gapcast.operators.futures import with_forward
 from gapcast.operators.open_interest import (
     market_pcr,
     max_oi_strikes,
+    max_pain,
     oi_day_change,
     open_interest_by_expiry,
     open_interest_totals,
@@ -98,6 +100,14 @@ def max_oi_strikes_report(spark: SparkSession, folder: str) -> DataFrame:
     return max_oi_strikes(derivative_rows(spark, folder))
 
 
+def max_pain_strikes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per symbol, session and expiry, the strike at which option holders would be paid
+    least, and how far the futures price is from it."""
+    contracts = derivative_rows(spark, folder)
+    distance = (F.col("forward") - F.col("max_pain")) / F.col("max_pain") * 100
+    return with_forward(max_pain(option_chain(contracts)), contracts).withColumn("distance_pct", distance)
+
+
 def oi_day_change_report(spark: SparkSession, folder: str) -> DataFrame:
     """Day-over-day change of call and put open interest and its direction."""
     return oi_day_change(open_interest_totals(derivative_rows(spark, folder)))

@@ -694,3 +694,45 @@ FROM sessions s
 LEFT JOIN quoted a ON a."DATE" = s."DATE" AND a.contract = 'KITE50-OFF'
 LEFT JOIN quoted b ON b."DATE" = s."DATE" AND b.contract = 'NORTH30'
 LEFT JOIN index_future i ON s."DATE" = i.day"""
+
+# The strike of least payout per symbol, session and expiry: every strike against every other.
+MAX_PAIN_SQL = f"""WITH chain AS ({OPTION_CHAIN_SQL}),{CURRENT_ROWS},
+held AS (
+    SELECT SYMBOL, "DATE", EXPIRY, STRIKE_PR, coalesce(call_oi, 0) AS c, coalesce(put_oi, 0) AS p
+    FROM chain WHERE STRIKE_PR > 0 AND STRIKE_PR::VARCHAR <> 'nan'
+),
+payouts AS (
+    SELECT s.SYMBOL, s."DATE", s.EXPIRY, s.STRIKE_PR,
+           sum(k.c * greatest(s.STRIKE_PR - k.STRIKE_PR, 0) + k.p * greatest(k.STRIKE_PR - s.STRIKE_PR, 0)) AS payout
+    FROM held s JOIN held k ON s.SYMBOL IS NOT DISTINCT FROM k.SYMBOL AND s."DATE" IS NOT DISTINCT FROM k."DATE"
+        AND s.EXPIRY IS NOT DISTINCT FROM k.EXPIRY
+    GROUP BY ALL HAVING bool_or(k.c <> 0 OR k.p <> 0)
+),
+least AS (
+    SELECT * FROM payouts QUALIFY row_number() OVER (
+        PARTITION BY SYMBOL, "DATE", EXPIRY ORDER BY round(payout, 2), STRIKE_PR) = 1
+),
+futures AS (
+    SELECT SYMBOL, "DATE", try_strptime(EXPIRY_DT, '%d-%b-%Y')::DATE AS EXPIRY, SETTLE_PR FROM fo
+    WHERE INSTRUMENT IN ('FUTIDX', 'FUTSTK') AND SETTLE_PR > 0 AND SETTLE_PR::VARCHAR <> 'nan'
+)
+SELECT l.SYMBOL, l."DATE", l.EXPIRY, l.STRIKE_PR AS max_pain, l.payout, f.SETTLE_PR AS forward,
+       (f.SETTLE_PR - l.STRIKE_PR) / l.STRIKE_PR * 100 AS distance_pct
+FROM least l LEFT JOIN futures f ON f.SYMBOL = l.SYMBOL AND f."DATE" = l."DATE" AND f.EXPIRY >= l.EXPIRY
+QUALIFY row_number() OVER (
+    PARTITION BY l.SYMBOL, l."DATE", l.EXPIRY ORDER BY f.EXPIRY NULLS LAST, f.SETTLE_PR DESC) = 1"""
+
+# For each symbol the five others whose gaps correlate most, from every pair and shared session.
+GAP_PEERS_SQL = f"""WITH gaps AS (
+    SELECT SYMBOL, "DATE", round(GAP_PCT * 100)::HUGEINT AS g FROM ({FUTURES_GAP_PANEL_SQL}) WHERE GAP_PCT IS NOT NULL
+),
+sums AS (
+    SELECT a.SYMBOL, b.SYMBOL AS peer, count(*) AS days, count(*) * sum(a.g * b.g) - sum(a.g) * sum(b.g) AS together,
+           count(*) * sum(a.g * a.g) - sum(a.g) * sum(a.g) AS va, count(*) * sum(b.g * b.g) - sum(b.g) * sum(b.g) AS vb
+    FROM gaps a JOIN gaps b ON a."DATE" = b."DATE" AND a.SYMBOL <> b.SYMBOL
+    GROUP BY ALL HAVING days >= 20 AND va > 0 AND vb > 0
+),
+pairs AS (SELECT *, together / sqrt(va::DOUBLE * vb) AS correlation FROM sums)
+SELECT SYMBOL, row_number() OVER (PARTITION BY SYMBOL ORDER BY round(correlation, 9) DESC, peer)::INT AS place,
+       peer, days, correlation
+FROM pairs QUALIFY place <= 5"""

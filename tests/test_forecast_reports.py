@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from gapcast.ml import forest
 from gapcast.operators.drift import monthly_drift
 from gapcast.operators.futures import at_the_money_volatility, option_volatility
+from gapcast.operators.peers import gap_peers
 from gapcast.plans import features, model, pre_open
 
 CONTRACT = (
@@ -147,3 +148,39 @@ def test_walk_forward_counts_earlier_rows_only(spark, data_root):
     sessions = model.gap_strategy_backtest(spark, folder).collect()
     assert sum(r.rows for r in sessions) == sum(r.test_rows for r in found.values())
     assert all(r.longs + r.shorts <= r.rows for r in sessions)
+
+
+def test_implied_gaps_against_a_plain_computation(spark, sf_small):
+    gaps = {(r.SYMBOL, r.DATE): r for r in pre_open.futures_gap_panel(spark, sf_small).collect()}
+    sessions = {}
+    for symbol, day in sorted(gaps):
+        sessions.setdefault(symbol, []).append(day)
+    moves = {}
+    for r in pre_open.atm_volatility_change(spark, sf_small).collect():
+        g = gaps.get((r.SYMBOL, r.DATE))
+        if g and g.GAP is not None:
+            days = sessions[r.SYMBOL]
+            nights = (days[days.index(r.DATE) + 1] - r.DATE).days
+            moves.setdefault(r.SYMBOL, []).append((abs(g.GAP) / g.CLOSE, r.atm_iv * math.sqrt(nights / 365)))
+    found = {r.SYMBOL: r for r in pre_open.implied_gap_check(spark, sf_small).collect()}
+    assert found.keys() == moves.keys() and found
+    for symbol, pairs in moves.items():
+        actual, implied = (100 * math.sqrt(sum(p[i] ** 2 for p in pairs) / len(pairs)) for i in (0, 1))
+        inside = sum(a <= i for a, i in pairs) / len(pairs)
+        assert tuple(found[symbol])[1:] == pytest.approx((len(pairs), actual, implied, actual / implied, inside))
+
+
+def test_peers_are_the_same_for_any_block_size(spark):
+    rng = random.Random(5)
+    days = [dt.date(2024, 1, 1) + dt.timedelta(i) for i in range(40)]
+    market = [rng.gauss(0, 1) for _ in days]
+    rows = [(f"S{s}", d, round(m * s / 9 + rng.gauss(0, 1), 2)) for s in range(12) for d, m in zip(days, market) if rng.random() < 0.9]
+    rows += [("STILL", d, 0.5) for d in days] + [("SHORT", d, float(i)) for i, d in enumerate(days[:19])]
+    rows += [("S3 ", d, g) for s, d, g in rows if s == "S3"] + [(None, days[0], 1.0), ("S1", None, 1.0), ("S2", days[0], None)][:2]
+    given = spark.createDataFrame(rows, "SYMBOL string, DATE date, GAP_PCT double")
+    whole = sorted(gap_peers(given, 15).collect())
+    assert whole == sorted(gap_peers(given, 15, block=4).collect())
+    assert len(whole) == 13 * 5 and not {"STILL", "SHORT"} & {x for r in whole for x in (r.SYMBOL, r.peer)}
+    first = {r.SYMBOL: r for r in whole if r.place == 1}
+    assert first["S3"].peer == "S3 " and first["S3"].correlation == 1
+    assert gap_peers(given.limit(0), 0).count() == 0

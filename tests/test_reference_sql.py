@@ -55,6 +55,8 @@ CASES = {
     "archive_manifest": (landing.archive_manifest, R.ARCHIVE_MANIFEST_SQL),
     "futures_gap_panel": (pre_open.futures_gap_panel, R.FUTURES_GAP_PANEL_SQL),
     "overseas_cues": (pre_open.overseas_cues, R.OVERSEAS_CUES_SQL),
+    "max_pain_strikes": (analytics.max_pain_strikes, R.MAX_PAIN_SQL),
+    "closest_gap_peers": (pre_open.closest_gap_peers, R.GAP_PEERS_SQL),
     "load_quarantine": (loads.load_quarantine, R.LOAD_QUARANTINE_SQL),
 }
 
