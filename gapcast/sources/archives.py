@@ -1,9 +1,9 @@
 """Unpacking landed daily ZIP archives on the executors.
 
 ZIP is not a codec Spark reads, so each archive row (``path``, ``content``)
-is unpacked inside an Arrow-batched ``mapInPandas`` task.  Archives cannot be
-split; parallelism comes from their number, and a scan task holds at most one
-input split of archive bytes.  The task emits one long table:
+is unpacked inside an Arrow task.  Archives cannot be split; parallelism comes
+from their number, and a task holds its zipped archives and one block of lines.
+The task emits one long table:
 
 * ``kind = 'row'``: one data line of a ``.csv`` member, every field as text
   (columns matched by the member's own header, in any order);
@@ -19,12 +19,14 @@ from __future__ import annotations
 
 import csv
 import io
+import itertools
 import posixpath
 import zipfile
 import zlib
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -55,6 +57,13 @@ UNPACKED_SCHEMA = T.StructType(
     ]
 )
 
+UNPACKED_ARROW = pa.schema(
+    [(f.name, pa.int32() if isinstance(f.dataType, T.IntegerType) else pa.string()) for f in UNPACKED_SCHEMA.fields]
+)
+
+# Lines of a daily file held at a time.
+BLOCK_LINES = 20_000
+
 EQUITY_TYPES = {
     "SYMBOL": "string", "SERIES": "string", "OPEN": "double", "HIGH": "double",
     "LOW": "double", "CLOSE": "double", "TOTTRDQTY": "bigint", "TOTTRDVAL": "double",
@@ -72,78 +81,76 @@ def segment_of(path: Column | str) -> Column:
     return F.when(seg != "", seg)
 
 
-def _empty_record(kind: str, path: str) -> dict:
-    rec = {f.name: None for f in UNPACKED_SCHEMA.fields}
-    rec["kind"] = kind
-    rec["path"] = path
-    return rec
+def csv_blocks(content: bytes, size: int = BLOCK_LINES) -> Iterator[tuple[str, list[str], int, list[list[str]]]]:
+    """The data lines of every ``.csv`` member: member, header, number of the first line, lines.
+
+    Each member starts with an empty block numbered 0.  Blank lines are skipped
+    and not numbered.  Members are unzipped as they are read, so memory
+    holds one block; damage shows only when its place is reached.
+    """
+    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        for member in archive.infolist():
+            name = posixpath.basename(member.filename)
+            if member.is_dir() or not name.lower().endswith(".csv"):
+                continue
+            with archive.open(member) as packed:
+                reader = csv.reader(io.TextIOWrapper(packed, "utf-8-sig", newline="\n"))
+                header = next(reader, [])
+                yield name, header, 0, []
+                line = 1
+                while block := list(itertools.islice(reader, size)):
+                    block = [values for values in block if any(values)]
+                    yield name, header, line, block
+                    line += len(block)
+
+
+def _rows(kind: str, path: str, count: int = 1, **columns) -> pa.RecordBatch:
+    """``count`` rows of the long table; columns not given are NULL."""
+    given = {"kind": [kind] * count, "path": [path] * count, **columns}
+    return pa.RecordBatch.from_arrays(
+        [pa.array(given[f.name], f.type) if f.name in given else pa.nulls(count, f.type) for f in UNPACKED_ARROW],
+        schema=UNPACKED_ARROW,
+    )
 
 
-def parse_csv(path: str, name: str, text: str) -> list[dict]:
-    """Data lines of one CSV text with a header, as text fields matched by header name.
+def line_rows(path: str, member: str, header: list[str], first: int, lines: list[list[str]]) -> pa.RecordBatch:
+    """Data lines as text fields matched by header name.
 
-    Unnamed columns (e.g. after a trailing comma) and unknown ones are
-    ignored; empty fields are NULL; blank lines are skipped and not numbered.
+    Unnamed columns (e.g. after a trailing comma) and unknown ones are ignored;
+    empty and missing fields are NULL.
     """
-    reader = csv.reader(io.StringIO(text))
-    header = next(reader, None)
-    if header is None:
-        return []
-    index = {h.strip(): i for i, h in enumerate(header) if h.strip()}
-    wanted = [(f, index[f]) for f in TEXT_FIELDS if f in index]
-    out = []
-    line = 0
-    for values in reader:
-        if not values or all(v == "" for v in values):
-            continue
-        line += 1
-        rec = {"kind": KIND_ROW, "path": path, "member": name, "line": line,
-               "reason": None, "csv_members": None}
-        for f in TEXT_FIELDS:
-            rec[f] = None
-        for f, i in wanted:
-            v = values[i] if i < len(values) else ""
-            rec[f] = v if v != "" else None
-        out.append(rec)
-    return out
-
-
-def _read_members(path: str, content: bytes) -> tuple[list[dict], str | None, int]:
-    """Data lines of every ``.csv`` member, or a reject reason; never raises."""
-    if content is None or len(content) == 0:
-        return [], "empty archive", 0
+    columns = list(itertools.zip_longest(*lines, fillvalue=""))
+    places = {name.strip(): i for i, name in enumerate(header) if i < len(columns)}
+    fields = {f: [v or None for v in columns[places[f]]] for f in TEXT_FIELDS if f in places}
+    count = len(lines)
+    return _rows(KIND_ROW, path, count, member=[member] * count, line=range(first, first + count), **fields)
+
+
+def check_archive(content: bytes | None) -> tuple[int, str | None]:
+    """The number of ``.csv`` members, and why the archive cannot be read, if so; never raises."""
+    if not content:
+        return 0, "empty archive"
     try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
-        out: list[dict] = []
-        csv_members = 0
-        for m in archive.infolist():
-            name = posixpath.basename(m.filename)
-            if m.is_dir() or not name.lower().endswith(".csv"):
-                continue
-            csv_members += 1
-            out.extend(parse_csv(path, name, archive.read(m).decode("utf-8-sig")))
-        if csv_members == 0:
-            return [], "no .csv member", 0
-        return out, None, csv_members
+        members = sum(first == 0 for _, _, first, _ in csv_blocks(content))
     except (zipfile.BadZipFile, zipfile.LargeZipFile, EOFError, OSError, ValueError,
             csv.Error, zlib.error, NotImplementedError, RuntimeError) as e:
-        return [], f"unreadable archive: {type(e).__name__}: {e}", 0
+        return 0, f"unreadable archive: {type(e).__name__}: {e}"
+    return members, None if members else "no .csv member"
 
 
-def _unpack_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for path, content in zip(batch["path"], batch["content"]):
-            rows, reason, csv_members = _read_members(path, content)
+        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
+            content = content.as_py()
+            # Read to the end first: a damaged archive gives no rows at all.
+            members, reason = check_archive(content)
             if reason is not None:
-                rec = _empty_record(KIND_REJECT, path)
-                rec["reason"] = reason
-                rows = [rec]
-            else:
-                rec = _empty_record(KIND_ARCHIVE, path)
-                rec["csv_members"] = csv_members
-                rows.append(rec)
-            # One frame per archive keeps a task's memory at one archive's lines.
-            yield pd.DataFrame.from_records(rows, columns=UNPACKED_SCHEMA.fieldNames())
+                yield _rows(KIND_REJECT, path, reason=[reason])
+                continue
+            for member, header, first, lines in csv_blocks(content):
+                if lines:
+                    yield line_rows(path, member, header, first, lines)
+            yield _rows(KIND_ARCHIVE, path, csv_members=[members])
 
 
 def landed_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -158,7 +165,7 @@ def landed_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 def unpack(landing: DataFrame) -> DataFrame:
     """The long table of data lines, rejects and archive status rows of ``landing``."""
-    return landing.select("path", "content").mapInPandas(_unpack_batches, UNPACKED_SCHEMA)
+    return landing.select("path", "content").mapInArrow(_unpack_batches, UNPACKED_SCHEMA)
 
 
 def _typed(unpacked: DataFrame, segment: str | None, types: dict[str, str]) -> DataFrame:

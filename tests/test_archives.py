@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import io
+import tracemalloc
 import zipfile
 
 from gapcast.sources import archives
@@ -65,3 +66,31 @@ def test_missing_feature_table_reads_empty(spark, tmp_path):
 
     df = read_csv_table(spark, str(tmp_path / "absent"), FEATURE_SCHEMA, missing_ok=True)
     assert df.count() == 0 and df.schema == FEATURE_SCHEMA
+
+
+def test_lines_keep_their_numbers_across_blocks():
+    text = "SYMBOL,OPEN,,\nA,1\n\n,,\nB,2,x,y\nC\n\"D\nE\",4\n"
+    content = _zip({"cm04JAN2024bhav.csv": text, "cm05JAN2024bhav.csv": "", "cm06JAN2024bhav.csv": "SYMBOL\nZ\n"})
+    assert archives.check_archive(content) == (3, None)
+    for size in (1, 2, 100):
+        found = [r for m, h, n, lines in archives.csv_blocks(content, size) if lines
+                 for r in archives.line_rows("p", m, h, n, lines).to_pylist()]
+        assert [(r["member"][2:4], r["line"], r["SYMBOL"], r["OPEN"]) for r in found] == [
+            ("04", 1, "A", "1"), ("04", 2, "B", "2"), ("04", 3, "C", None), ("04", 4, "D\nE", "4"), ("06", 1, "Z", None)]
+
+
+def test_a_long_file_is_read_in_blocks_and_rejected_whole_when_its_end_is_damaged():
+    text = EQ_A.splitlines()[0] + "\n" + EQ_A.splitlines()[1].join(["", "\n"]) * 200_000
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
+        z.writestr("cm04JAN2024bhav.csv", text)
+    content = buf.getvalue()
+    tracemalloc.start()
+    count = sum(archives.line_rows("p", m, h, n, lines).num_rows for m, h, n, lines in archives.csv_blocks(content, 1_000) if lines)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert count == 200_000 and peak < len(text) / 4
+    # The checksum of the member is made wrong for the test.
+    place = content.index(b"PK\x01\x02") + 16
+    damaged = content[:place] + bytes([content[place] ^ 1]) + content[place + 1:]
+    assert archives.check_archive(damaged)[1].startswith("unreadable archive")
