@@ -11,7 +11,11 @@ that report on it, so the forest is fitted once per data folder and scope.
 from __future__ import annotations
 
 import logging
+from functools import reduce
+from multiprocessing.pool import ThreadPool
+from operator import and_
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -292,39 +296,66 @@ def model_save_load(spark: SparkSession, folder: str) -> DataFrame:
 # Months of history before the first month evaluated out of time.
 WARMUP_MONTHS = 3
 
+# Months whose forests are fitted at the same time.
+MONTHS_AT_ONCE = 4
+
+TRIAL_SCHEMA = "month date, train_rows bigint, test_rows bigint, raw_accuracy double, relative_accuracy double"
 
 WALK_FORWARD_SCHEMA = (
     "month date, train_rows bigint, DATE date, GAP double, CLOSE double, GAP_LABEL string, pred_label string"
 )
 
 
-def walk_forward_predictions(spark: SparkSession, folder: str) -> DataFrame:
-    """The training rows from the fourth month on, each predicted from earlier months only.
+def fit_months(rows: DataFrame, out: str, feature_cols: list[str], kept: list[str]) -> list:
+    """Fit one forest per month on all rows before it and predict the month's rows.
 
-    The training rows are written once (a lineage cut); each month's forest is a
-    distributed fit on the rows before that month, and its predictions are
-    written before the next month starts.  The months list is one row per
-    calendar month of history.  The reports of one application share a run.
+    ``rows`` are stored rows with ``month``.  Each evaluated month gets its model at
+    ``out/models/<month>`` and its rows' ``kept`` columns with ``month``, ``train_rows``
+    and ``pred_label`` at ``out/predictions/<month>``.  The first months are history only,
+    and so is a month with fewer than two labels before it.  A few months train side by
+    side, so that one fit's short jobs fill the executors that another leaves idle.
     """
+    def fit(month) -> bool:
+        train = rows.where(F.col("month") < F.lit(month))
+        if train.select(LABEL).distinct().limit(2).count() < 2:
+            return False
+        model = forest.fit_forest(train, feature_cols, LABEL, [*ROW_KEYS, *feature_cols])
+        forest.save_model(model, f"{out}/models/{month}")
+        predicted(model, rows.where(F.col("month") == F.lit(month))).select(
+            "month", F.lit(train.count()).cast("bigint").alias("train_rows"), *kept, "pred_label"
+        ).write.parquet(f"{out}/predictions/{month}")
+        return True
+
+    # One entry per calendar month of history.
+    months = [r[0] for r in rows.select("month").distinct().orderBy("month").collect()][WARMUP_MONTHS:]
+    with ThreadPool(MONTHS_AT_ONCE) as pool:
+        done = pool.map(inheritable_thread_target(rows.sparkSession)(fit), months, chunksize=1)
+    return [m for m, evaluated in zip(months, done) if evaluated]
+
+
+def predicted(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """``rows`` with ``pred_label``; they may carry labels that the model has never seen."""
+    return forest.score(model, rows.withColumnRenamed(LABEL, "_observed")).withColumnRenamed("_observed", LABEL)
+
+
+def walk_forward(spark: SparkSession, folder: str) -> dict:
+    """The watchlist's training rows with every month's model and predictions, made on first use."""
     key = (spark.sparkContext.applicationId, folder, "walk_forward", market_version(spark, folder))
     if key not in _RUNS:
         rows = persist_rows(spark, watchlist_features(spark, folder), "walk_forward_rows")
         rows = rows.withColumn("month", F.trunc("DATE", "month"))
-        months = [r[0] for r in rows.select("month").distinct().orderBy("month").collect()]
         out = work_dir(spark, "walk_forward")
-        spark.createDataFrame([], WALK_FORWARD_SCHEMA).write.parquet(f"{out}/none")
-        parts = [f"{out}/none"]
-        for m in months[WARMUP_MONTHS:]:
-            train = rows.where(F.col("DATE") < F.lit(m))
-            if train.select(LABEL).distinct().limit(2).count() < 2:
-                continue
-            model = forest.fit_forest(train, MODEL_FEATURES, LABEL, FIT_ORDER)
-            scored = forest.score(model, rows.where(F.col("month") == F.lit(m)))
-            columns = ["DATE", "GAP", "CLOSE", LABEL, "pred_label"]
-            scored.select("month", F.lit(train.count()).cast("bigint").alias("train_rows"), *columns).write.parquet(f"{out}/{m}")
-            parts.append(f"{out}/{m}")
-        _RUNS[key] = {"parts": parts}
-    return spark.read.schema(WALK_FORWARD_SCHEMA).parquet(*_RUNS[key]["parts"])
+        months = fit_months(rows, out, MODEL_FEATURES, ["DATE", "GAP", "CLOSE", LABEL])
+        _RUNS[key] = {"rows": rows, "dir": out, "months": months}
+    return _RUNS[key]
+
+
+def walk_forward_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """The training rows from the fourth month on, each predicted from earlier months only."""
+    run = walk_forward(spark, folder)
+    if not run["months"]:
+        return spark.createDataFrame([], WALK_FORWARD_SCHEMA)
+    return spark.read.schema(WALK_FORWARD_SCHEMA).parquet(*[f"{run['dir']}/predictions/{m}" for m in run["months"]])
 
 
 def walk_forward_backtest(spark: SparkSession, folder: str) -> DataFrame:
@@ -337,6 +368,82 @@ def walk_forward_backtest(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+UPDATE_SCHEMA = (
+    "month date, saved_from date, test_rows bigint, saved_accuracy double, new_accuracy double, replaced boolean"
+)
+
+
+def monthly_model_update(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Offer every month's new model and keep the saved one unless the new one predicts the month better.
+
+    Each decision is a row of ``decisions`` below ``out`` (default: a fresh folder below
+    the checkpoint root).  A winning model is saved, with feature order and labels, as
+    ``models/<month>``; the model in use is that of the latest decision to replace.
+    """
+    run = walk_forward(spark, folder)
+    out = out or work_dir(spark, "monthly_model_update")
+    offers = {r.month: r for r in walk_forward_backtest(spark, folder).collect()}
+    spark.createDataFrame([], UPDATE_SCHEMA).write.parquet(f"{out}/decisions")
+    saved = None
+    for month in run["months"]:
+        test_rows, new_accuracy, saved_accuracy = offers[month].test_rows, offers[month].accuracy, None
+        if saved:
+            model = forest.load_model(f"{out}/models/{saved}")
+            hits = predicted(model, run["rows"].where(F.col("month") == F.lit(month))).where(F.col("pred_label") == F.col(LABEL))
+            saved_accuracy = hits.count() / test_rows
+        replaced = saved is None or new_accuracy > saved_accuracy
+        if replaced:
+            forest.save_model(forest.load_model(f"{run['dir']}/models/{month}"), f"{out}/models/{month}")
+        decision = (month, saved, test_rows, saved_accuracy, new_accuracy, replaced)
+        spark.createDataFrame([decision], UPDATE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{out}/decisions")
+        saved = month if replaced else saved
+    return spark.read.schema(UPDATE_SCHEMA).parquet(f"{out}/decisions")
+
+
+# Days before a session that its relative features look back on.
+RECENT_DAYS = 30
+
+
+def relative_features(rows: DataFrame, days: int = RECENT_DAYS) -> DataFrame:
+    """``rows`` with ``REL_`` columns: each model feature over its mean in the symbol's last ``days`` days, less 1.
+
+    The session itself does not count towards the mean.  Rows for which any mean is
+    missing or 0 are left out.
+    """
+    day = F.datediff("DATE", F.lit("1970-01-01").cast("date"))
+    recent = Window.partitionBy("SYMBOL").orderBy(day).rangeBetween(-days, -1)
+    means = {f"_mean_{c}": F.avg(c).over(recent) for c in MODEL_FEATURES}
+    usable = [F.coalesce(F.col(m) != 0, F.lit(False)) for m in means]
+    return (
+        rows.withColumns(means)
+        .where(reduce(and_, usable))
+        .select(*rows.columns, *[(F.col(c) / F.col(f"_mean_{c}") - 1).alias(f"REL_{c}") for c in MODEL_FEATURES])
+    )
+
+
+def relative_feature_trial(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Month by month, the accuracy of the raw features against features relative to a symbol's recent past.
+
+    Both models of a month learn from the same earlier rows.  The relative features of
+    every symbol are stored as ``features`` below ``out`` (default: a fresh folder below
+    the checkpoint root).
+    """
+    out = out or work_dir(spark, "relative_feature_trial")
+    relative_features(feature_panel(spark, folder)).write.parquet(f"{out}/features")
+    rows = spark.read.parquet(f"{out}/features").withColumn("month", F.trunc("DATE", "month"))
+    accuracy = []
+    for name, columns in (("raw", MODEL_FEATURES), ("relative", [f"REL_{c}" for c in MODEL_FEATURES])):
+        months = fit_months(rows, f"{out}/{name}", columns, [LABEL])
+        if not months:
+            return spark.createDataFrame([], TRIAL_SCHEMA)
+        hit = (F.col("pred_label") == F.col(LABEL)).cast("double")
+        accuracy.append(
+            spark.read.parquet(*[f"{out}/{name}/predictions/{m}" for m in months])
+            .groupBy("month", "train_rows").agg(F.count(F.lit(1)).alias("test_rows"), F.avg(hit).alias(f"{name}_accuracy"))
+        )
+    return accuracy[0].join(accuracy[1].drop("train_rows", "test_rows"), "month")
+
+
 def gap_strategy_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """What trading the forecast would have earned per session, and the growth of one unit so far."""
     return strategy_returns(walk_forward_predictions(spark, folder))

@@ -184,3 +184,26 @@ def test_peers_are_the_same_for_any_block_size(spark):
     first = {r.SYMBOL: r for r in whole if r.place == 1}
     assert first["S3"].peer == "S3 " and first["S3"].correlation == 1
     assert gap_peers(given.limit(0), 0).count() == 0
+
+
+def test_saved_model_changes_only_for_a_better_one(spark, data_root, tmp_path):
+    folder, out = f"{data_root}/sf0.01", str(tmp_path / "update")
+    log = sorted(model.monthly_model_update(spark, folder, out).collect())
+    offers = {r.month: r for r in model.walk_forward_backtest(spark, folder).collect()}
+    assert [r.month for r in log] == sorted(offers)
+    saved = None
+    for r in log:
+        assert (r.test_rows, r.new_accuracy, r.saved_from) == (offers[r.month].test_rows, offers[r.month].accuracy, saved)
+        assert r.replaced == (saved is None or r.new_accuracy > r.saved_accuracy)
+        saved = r.month if r.replaced else saved
+    assert forest.model_features(forest.load_model(f"{out}/models/{saved}")) == model.MODEL_FEATURES
+
+
+def test_relative_features_look_at_the_last_thirty_days_only(spark):
+    days = [dt.date(2024, 1, 1), dt.date(2024, 1, 2), dt.date(2024, 1, 2), dt.date(2024, 1, 31), dt.date(2024, 6, 3)]
+    values = [2.0, 4.0, 8.0, 7.0, 1.0]
+    rows = [("A", d, *[v] * 9) for d, v in zip(days, values)] + [("B", d, *[0.0] * 9) for d in days]
+    given = spark.createDataFrame(rows, "SYMBOL string, DATE date, " + ", ".join(f"{c} double" for c in model.MODEL_FEATURES))
+    found = sorted((r.SYMBOL, r.DATE, r.PCR, r.REL_PCR, r.REL_OPEN) for r in model.relative_features(given).collect())
+    half = 7 / (14 / 3) - 1
+    assert found == [("A", days[1], 4.0, 1.0, 1.0), ("A", days[1], 8.0, 3.0, 3.0), ("A", days[3], 7.0, pytest.approx(half), pytest.approx(half))]
