@@ -174,6 +174,36 @@ def test_licence_statements(spark, sf_small):
     assert licences.find_licences(docs.limit(0), model).count() == 0
 
 
+def test_licence_notices_with_other_wording(spark, sf_medium):
+    # Made-up files with notices as projects word them; none repeats a template in full.
+    texts = [
+        ("Apache-2.0", """/*
+ * Licensed under the Apache License, Version 2.0 (the "License");
+ * you may not use this file except in compliance with the License.
+ */"""),
+        ("GPL", """# This program is free software; you can redistribute it and/or
+# modify it under the terms of the GNU General Public License
+# as published by the Free Software Foundation; either version 2
+# of the License, or (at your option) any later version."""),
+        ("BSD", """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions
+are met:"""),
+        ("ISC", """Permission to use, copy, modify, and distribute this software for any
+purpose with or without fee is hereby granted, provided that the notice appears in all copies."""),
+        ("EPL-2.0", """This program and the accompanying materials are made
+available under the terms of the Eclipse Public License 2.0
+which is available at its site"""),
+        ("MIT", "// SPDX-License-Identifier: MIT"),
+        ("GPL", "SPDX-License-Identifier: GPL-2.0-only"),
+        ("unknown", "Licensed under the terms of the Quokka Public License, version 5."),
+        ("MIT", "Released under the MIT License.\nThis software is licensed under the MIT license."),
+    ]
+    model = licences.learn_licences(read_table(spark, sf_medium, "documents"))
+    docs = spark.createDataFrame([(i, f"The first words.\n\n{text}\n\nThe last words.") for i, (_, text) in enumerate(texts)], "doc_id long, text string")
+    found = sorted((r["doc_id"], r["paragraph"], r["family"]) for r in licences.find_licences(docs, model).collect())
+    assert found == [(i, 1, family) for i, (family, _) in enumerate(texts)]
+
+
 def test_licence_statements_in_long_lines(spark, sf_medium):
     docs = read_table(spark, sf_medium, "documents")
     words = " ".join(r["text"] for r in docs.where("lang = 'en' and length(text) > 3000").orderBy("doc_id").limit(40).collect()).split()
