@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from gapcast.ml.forest import ForestModel
 from gapcast.operators.bars import with_vwap
 from gapcast.operators.features import LATEST_COLUMNS, MODEL_FEATURES, all_present
 from gapcast.operators.open_interest import open_interest_totals
@@ -38,7 +38,7 @@ def store_folder_features(spark: SparkSession, landing_folder: str, out: str) ->
     features.where(all_present(MODEL_FEATURES)).select(*LATEST_COLUMNS).write.parquet(f"{out}/features")
 
 
-def forecast_stored_features(spark: SparkSession, table: str, model: PipelineModel, report: str) -> DataFrame:
+def forecast_stored_features(spark: SparkSession, table: str, model: ForestModel, report: str) -> DataFrame:
     """Score the feature table at ``table`` and export the ranked rows as CSV to ``report``.
 
     A missing or empty table gives a warning and no rows, and nothing is written.
@@ -53,7 +53,7 @@ def forecast_stored_features(spark: SparkSession, table: str, model: PipelineMod
 
 
 def forecast_landing_folder(
-    spark: SparkSession, landing_folder: str, model: PipelineModel, out: str | None = None
+    spark: SparkSession, landing_folder: str, model: ForestModel, out: str | None = None
 ) -> DataFrame:
     """Rank every symbol and session found in a folder of landed archives by its chance to open higher.
 
