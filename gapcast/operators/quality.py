@@ -15,6 +15,9 @@ from gapcast.operators.open_interest import KNOWN_INSTRUMENTS, OPTION_INSTRUMENT
 
 PRICE_COLUMNS = ["OPEN", "HIGH", "LOW", "CLOSE"]
 
+# Rows that one task compares when it looks for exact repeats.
+COMPARED_ROWS = 250_000
+
 
 def _missing(c: str) -> Column:
     return F.col(c).isNull() | F.isnan(F.col(c))
@@ -24,14 +27,25 @@ def _sum_if(cond: Column, weight: str = "_c") -> Column:
     return F.coalesce(F.sum(F.when(cond, F.col(weight))), F.lit(0)).cast("bigint")
 
 
+def counted_rows(rows: DataFrame) -> DataFrame:
+    """Every different row, ``landed_at`` aside, with its number of copies ``_c``.
+
+    A task remembers all rows that it compares, so rows are dealt out beforehand, to more
+    tasks the more there are.  Doubles take no part in the dealing, since Spark groups
+    them by another form of their value.
+    """
+    keys = [c for c, kind in rows.dtypes if kind != "double" and c != "landed_at"]
+    dealt = rows.drop("landed_at").repartition(max(1, -(-rows.count() // COMPARED_ROWS)), *keys)
+    return dealt.groupBy(*dealt.columns).agg(F.count(F.lit(1)).alias("_c"))
+
+
 def bar_quality(rows: DataFrame) -> DataFrame:
     """Per equity file: rows, zero-volume bars, value without volume, missing values,
     exact repeats and symbols with more than one bar.
 
     ``rows`` are current file rows with NaN kept as NaN, dated by file name.
     """
-    cols = [c for c in rows.columns if c != "landed_at"]
-    distinct = rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("_c"))
+    distinct = counted_rows(rows)
     qty, val = F.col("TOTTRDQTY"), F.col("TOTTRDVAL")
     missing = _missing("OPEN")
     for c in ["HIGH", "LOW", "CLOSE", "TOTTRDQTY", "TOTTRDVAL"]:
@@ -56,8 +70,7 @@ def bar_quality(rows: DataFrame) -> DataFrame:
 def contract_quality(rows: DataFrame) -> DataFrame:
     """Per derivatives file: rows, unknown instrument or option codes, missing open
     interest and exact repeats (codes compared as written)."""
-    cols = [c for c in rows.columns if c != "landed_at"]
-    distinct = rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("_c"))
+    distinct = counted_rows(rows)
     inst, typ = F.col("INSTRUMENT"), F.col("OPTION_TYP")
     unknown_inst = inst.isNull() | ~inst.isin(*KNOWN_INSTRUMENTS)
     unknown_type = inst.isin(*OPTION_INSTRUMENTS) & (typ.isNull() | ~typ.isin("CE", "PE"))

@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 
 import pandas as pd
+from pyspark.sql import functions as F
 
+from gapcast.operators import quality as operators_quality
 from gapcast.plans import quality
 
 
@@ -77,3 +79,11 @@ def test_session_gaps_per_symbol(spark, odd_dir):
         r = got[sym]
         assert (r.first_date, r.last_date, r.sessions, r.missing_weekdays, r.longest_span) == (
             days[0], days[-1], len(days), missing, longest)
+
+
+def test_more_rows_are_compared_by_more_tasks(spark, monkeypatch):
+    # Made-up contracts, each of which stands twice.
+    rows = spark.range(2000).selectExpr("'fo' AS file_name", "id AS OPEN_INT", "double(id) AS CLOSE", "now() AS landed_at")
+    monkeypatch.setattr(operators_quality, "COMPARED_ROWS", 500)
+    found = operators_quality.counted_rows(rows.union(rows)).withColumn("task", F.spark_partition_id()).collect()
+    assert len(found) == 2000 and {r["_c"] for r in found} == {2} and len({r["task"] for r in found}) == 8
