@@ -200,8 +200,10 @@ def learn_licences(docs: DataFrame, max_documents: int = SAMPLE_DOCUMENTS) -> Li
     parts = paragraphs_of(F.col("text"))
     part = F.element_at(parts, (F.pmod(F.xxhash64("doc_id", F.lit(1)), F.size(parts)) + 1).cast("int"))
     known_pairs = F.array(*[F.lit(p) for p in sorted({r[0] for r in known.select(F.explode("pairs")).collect()})])
+    # Staged first: next to the test on word pairs, Spark would split every text, drawn or not.
+    drawn = staged(docs.where(F.col("text").isNotNull() & (draw * max(1, docs.count()) < max_documents)).select("doc_id", "text"), "drawn_documents")
     ordinary = staged(
-        with_terms(docs.where(F.col("text").isNotNull() & (draw * max(1, docs.count()) < max_documents)).select("doc_id", part.alias("text")))
+        with_terms(drawn.select("doc_id", part.alias("text")))
         .where(F.size(F.array_intersect("pairs", known_pairs)) * 2 <= F.size("pairs"))
         .select((F.pmod(F.xxhash64("doc_id", F.lit(2)), F.lit(2)) == 0).alias("is_fitted"), F.lit(0.0).alias("label"), "words", "pairs"),
         "ordinary_paragraphs",
