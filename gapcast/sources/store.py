@@ -13,16 +13,17 @@ from pyspark.sql import functions as F
 PARTITION_COLUMN = "DATE"
 
 
-def write_by_date(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_by_date(df: DataFrame, path: str, mode: str = "overwrite", gathered: bool = False) -> None:
     """Write ``df`` below ``path`` partitioned by DATE.
 
     A rebalance on DATE clusters each session's rows into few tasks, so a
     folder gets few files; adaptive execution splits a session too large for
     one task and merges small ones.  With ``mode='overwrite'`` only the
-    sessions present in ``df`` are replaced.
+    sessions present in ``df`` are replaced.  ``gathered`` rows, such as those of
+    daily files, lie by session already and are written without moving them.
     """
     (
-        df.hint("rebalance", PARTITION_COLUMN)
+        (df if gathered else df.hint("rebalance", PARTITION_COLUMN))
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(PARTITION_COLUMN)

@@ -5,6 +5,7 @@ import datetime as dt
 from gapcast.plans.features import csv_folder_features
 from gapcast.sources.csv_files import FEATURE_SCHEMA
 from gapcast.sources.daily_csv import EQUITY_COLUMNS, column_names, read_daily_folder
+from gapcast.sources.store import read_by_date, write_by_date
 
 
 def folder_with(path, files):
@@ -58,3 +59,10 @@ def test_features_from_two_folders(spark, tmp_path):
     assert (row["NEXT_OPEN"], row["GAP_LABEL"], row["CALL_OI"], row["PUT_OI"], row["PCR"]) == (14.0, "GAP_UP", 4, 6, 1.5)
     none = csv_folder_features(spark, str(tmp_path / "absent"), derivatives, str(tmp_path / "none"))
     assert none.count() == 0 and none.schema == FEATURE_SCHEMA
+
+
+def test_rows_that_lie_by_session_are_stored_where_they_are(spark, tmp_path):
+    rows = spark.range(0, 30, 1, 3).selectExpr("id", "DATE'2024-01-04' AS DATE")
+    write_by_date(rows, str(tmp_path / "stored"), gathered=True)
+    assert len(list((tmp_path / "stored" / "DATE=2024-01-04").glob("*.parquet"))) == 3
+    assert read_by_date(spark, str(tmp_path / "stored"), ["id", "DATE"]).exceptAll(rows).isEmpty()
