@@ -1,21 +1,22 @@
 """Detection of licence statements with a trained paragraph classifier.
 
-Every paragraph is scored by a sparse logistic regression over hashed words and
-word pairs that knows the common licence families and one class for all other
-text.  The score a licence needs is calibrated on paragraphs of the corpus
-itself, and a predicted family is confirmed by comparing the paragraph with that
-family's template sentences.  A statement that reads like a licence but does not
+Paragraphs are scored by a sparse logistic regression over the words and word
+pairs of the templates.  It knows the common licence families and one class for
+all other text, which it learns from every paragraph of the corpus; so is the
+score that a licence needs.  A predicted family is confirmed by comparing the
+paragraph with that family's template sentences.  A statement that reads like a licence but does not
 name a known one is reported as unknown.  All steps run on Spark's own functions.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -96,8 +97,8 @@ SHORT_NAMES = {
 
 OTHER = "other"
 UNKNOWN = "unknown"
-FEATURE_COUNT = 1 << 13
-SAMPLE_DOCUMENTS = 4_000
+# What all other text together weighs in training, where a part of a template weighs 1.
+OTHER_WEIGHT = 2_000.0
 FALSE_ALARMS = 0.001
 LEAST_SIMILARITY = 0.5
 # A statement drowns in a paragraph of many more words.  Half a window holds any template.
@@ -160,7 +161,7 @@ class LicenceModel:
     threshold: float
 
     def predict(self, terms: DataFrame) -> DataFrame:
-        """Add the likeliest ``family`` and ``probability``, the chance of any licence, for ``words`` and ``pairs``."""
+        """Add the likeliest ``family`` and ``probability``, the chance of any licence, for ``known_words`` and ``known_pairs``."""
         chances = F.slice(vector_to_array("probability"), 2, len(self.families) - 1)
         likeliest = F.array_position("chances", F.array_max("chances")).cast("int")
         any_licence = 1 - vector_to_array("probability")[0]
@@ -173,15 +174,18 @@ class LicenceModel:
         )
 
 
-def learn_licences(docs: DataFrame, max_documents: int = SAMPLE_DOCUMENTS) -> LicenceModel:
-    """Fit the classifier on the templates and on ordinary paragraphs of ``docs``.
+def learn_licences(docs: DataFrame, windows: DataFrame | None = None) -> LicenceModel:
+    """Fit the classifier on the templates and on all ordinary text of ``docs``.
 
-    One paragraph each of about ``max_documents`` documents, drawn by a hash of
-    their ids, stands for other text, unless it shares most of its word pairs
-    with a template.  Half of them are fitted; the other half sets the
-    probability that at most one in a thousand of them reaches.
+    Every part of every paragraph counts as other text, unless it shares most of its
+    word pairs with templates.  Half of the documents are fitted; the other half sets
+    the probability that at most one in a thousand of their parts reaches.  Parts with
+    the same template words and pairs are one training row with their number as weight.
+
+    ``windows`` are the ``template_windows`` of ``docs``, if they exist already.
     """
     spark = docs.sparkSession
+    windows = template_windows(docs) if windows is None else windows
     families = [OTHER, *TEMPLATES]
     number = F.create_map(*[F.lit(x) for i, f in enumerate(families) for x in (f, float(i))])
     known = with_terms(templates(spark))
@@ -194,38 +198,47 @@ def learn_licences(docs: DataFrame, max_documents: int = SAMPLE_DOCUMENTS) -> Li
     positive = parts[0]
     for part in parts[1:]:
         positive = positive.union(part)
-    licences = positive.select(number[F.col("family")].alias("label"), "words", pairs_of(F.col("words")).alias("pairs"))
-
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    parts = paragraphs_of(F.col("text"))
-    part = F.element_at(parts, (F.pmod(F.xxhash64("doc_id", F.lit(1)), F.size(parts)) + 1).cast("int"))
-    known_pairs = F.array(*[F.lit(p) for p in sorted({r[0] for r in known.select(F.explode("pairs")).collect()})])
-    # Staged first: next to the test on word pairs, Spark would split every text, drawn or not.
-    drawn = staged(docs.where(F.col("text").isNotNull() & (draw * max(1, docs.count()) < max_documents)).select("doc_id", "text"), "drawn_documents")
-    ordinary = staged(
-        with_terms(drawn.select("doc_id", part.alias("text")))
-        .where(F.size(F.array_intersect("pairs", known_pairs)) * 2 <= F.size("pairs"))
-        .select((F.pmod(F.xxhash64("doc_id", F.lit(2)), F.lit(2)) == 0).alias("is_fitted"), F.lit(0.0).alias("label"), "words", "pairs"),
-        "ordinary_paragraphs",
+    licences = positive.select(
+        number[F.col("family")].alias("label"), F.lit(1.0).alias("weight"),
+        F.array_distinct("words").alias("known_words"), F.array_distinct(pairs_of(F.col("words"))).alias("known_pairs"),
     )
+
+    ordinary = staged(ordinary_text(windows), "ordinary_text")
+    fitted = ordinary.agg(F.sum("fitted")).first()[0] or 1
     stages = [
-        HashingTF(inputCol="words", outputCol="word_counts", numFeatures=FEATURE_COUNT, binary=True),
-        HashingTF(inputCol="pairs", outputCol="pair_counts", numFeatures=FEATURE_COUNT, binary=True),
+        CountVectorizerModel.from_vocabulary(terms_in(known, "words"), inputCol="known_words", outputCol="word_counts"),
+        CountVectorizerModel.from_vocabulary(terms_in(known, "pairs"), inputCol="known_pairs", outputCol="pair_counts"),
         VectorAssembler(inputCols=["word_counts", "pair_counts"], outputCol="features"),
-        LogisticRegression(family="multinomial", regParam=1e-4, elasticNetParam=1.0, maxIter=60, standardization=False),
+        LogisticRegression(family="multinomial", weightCol="weight", regParam=1e-4, elasticNetParam=1.0, maxIter=60, standardization=False),
     ]
-    nothing = spark.createDataFrame([(0.0, [], [])], "label double, words array<string>, pairs array<string>")
-    rows = licences.union(ordinary.where("is_fitted").drop("is_fitted")).union(nothing)
-    pipeline = Pipeline(stages=stages).fit(rows.coalesce(1))
-    chance = 1 - vector_to_array("probability")[0]
+    nothing = spark.createDataFrame([(0.0, 1.0, [], [])], licences.schema)
+    other = ordinary.where("fitted > 0").select(
+        F.lit(0.0).alias("label"), (F.col("fitted") * (OTHER_WEIGHT / fitted)).alias("weight"), "known_words", "known_pairs"
+    )
+    pipeline = Pipeline(stages=stages).fit(licences.union(nothing).coalesce(1).union(other))
+    # Rounded, so that the percentile has few values to count.
+    chance = F.round(1 - vector_to_array("probability")[0], 4)
     reached = (
-        pipeline.transform(ordinary.where("not is_fitted"))
-        .agg(F.percentile_approx(chance, 1 - FALSE_ALARMS, 10_000))
+        pipeline.transform(ordinary.where("held_out > 0"))
+        .agg(F.percentile(chance, 1 - FALSE_ALARMS, F.col("held_out")))
         .first()[0]
     )
     return LicenceModel(pipeline, families, max(0.3, min(reached or 0.0, 0.9)))
 
 
+def ordinary_text(windows: DataFrame) -> DataFrame:
+    """How many ordinary parts have the same template words and pairs: in the ``fitted`` half of the documents and ``held_out``."""
+    is_fitted = F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0
+    return windows.where("is_ordinary").groupBy("known_words", "known_pairs").agg(
+        F.count_if(is_fitted).alias("fitted"), F.count_if(~is_fitted).alias("held_out")
+    )
+
+
+def terms_in(known: DataFrame, column: str) -> list[str]:
+    """The distinct words or pairs of the templates."""
+    return sorted({r[0] for r in known.select(F.explode(column)).collect()})
+
+
 def template_pairs(spark: SparkSession) -> tuple[DataFrame, list[list[str]]]:
     """The word pairs of all templates: as a list, and for each family with its own ones marked.
 
@@ -245,37 +258,30 @@ def template_pairs(spark: SparkSession) -> tuple[DataFrame, list[list[str]]]:
     return table, [pairs for _, pairs in known]
 
 
-def find_licences(docs: DataFrame, model: LicenceModel, least_similarity: float = LEAST_SIMILARITY) -> DataFrame:
-    """Licence statements in the texts of ``docs``.
+def template_windows(docs: DataFrame, least_similarity: float = LEAST_SIMILARITY) -> DataFrame:
+    """What every part of every text has in common with the templates, stored for learning and finding.
 
-    Returns ``doc_id, paragraph, family, probability, similarity, text``, one row per
-    notice: neighbouring paragraphs that state the same licence are one, numbered like
-    the first of them.  Paragraphs end at blank lines and at lines that end a sentence,
-    and count from 0.
-
-    ``similarity`` is the share of word pairs in common with the closest template of the
-    family, counted on the shorter of the two.  The family is ``unknown`` where a text is
-    like a template of any family, but only by pairs that many licences use.  Long paragraphs are judged in
-    overlapping windows, and the numbers are those of the most similar one.
-
-    Null and empty texts have no statements.  Repeated rows are scanned one by one.
-    Other columns are not read.
+    One row per window of a paragraph: ``doc_id, row, paragraph, known_words, known_pairs,
+    is_ordinary, candidate``.  ``is_ordinary`` marks parts that share at most half of their
+    word pairs with templates.  ``candidate`` holds the paragraph and the window's words
+    where these may be as similar to a template as ``least_similarity``, else null.
     """
-    known, pair_lists = template_pairs(docs.sparkSession)
     # Template pairs by the length of their templates.
     by_length = defaultdict(set)
-    for pairs in pair_lists:
+    for pairs in template_pairs(docs.sparkSession)[1]:
         by_length[len(pairs)].update(pairs)
+    known_words = terms_in(with_terms(templates(docs.sparkSession)), "words")
 
-    def known_among(pairs: Column, known: set[str]) -> Column:
-        return F.filter(pairs, lambda pair: pair.isin(sorted(known)))
+    def known_among(terms: Column, known: Iterable[str]) -> Column:
+        return F.filter(terms, lambda term: term.isin(sorted(known)))
 
     def terms_of(words: Column) -> Column:
         return F.struct(words.alias("words"), pairs_of(words).alias("pairs"))
 
     def with_known(terms: Column) -> Column:
-        found = F.array_distinct(known_among(terms["pairs"], set().union(*by_length.values())))
-        return F.struct(terms["words"].alias("words"), terms["pairs"].alias("pairs"), found.alias("found"))
+        found = {"known_words": known_among(terms["words"], known_words), "known_pairs": known_among(terms["pairs"], set().union(*by_length.values()))}
+        return F.struct(terms["words"].alias("words"), terms["pairs"].alias("pairs"),
+                        *[F.sort_array(F.array_distinct(c)).alias(name) for name, c in found.items()])
 
     terms = F.transform(F.transform(F.transform(windows_of(F.col("whole")), words_of), terms_of), with_known)
     windows = (
@@ -288,9 +294,45 @@ def find_licences(docs: DataFrame, model: LicenceModel, least_similarity: float
     # them, so the classifier is spared.
     possible = F.lit(False)
     for length, pairs in sorted(by_length.items()):
-        shared = F.size(known_among(F.col("found"), pairs))
+        shared = F.size(known_among(F.col("known_pairs"), pairs))
         possible = possible | (shared >= least_similarity * F.least(F.size(F.array_distinct("pairs")), F.lit(length)))
-    possible = windows.where((F.size("found") > 0) & possible).drop("found")
+    return staged(
+        windows.select(
+            "doc_id", "row", "paragraph", "known_words", "known_pairs",
+            (F.size("known_pairs") * 2 <= F.size("pairs")).alias("is_ordinary"),
+            F.when((F.size("known_pairs") > 0) & possible, F.struct("whole", "words")).alias("candidate"),
+        ),
+        "template_windows",
+    )
+
+
+def find_licences(docs: DataFrame, model: LicenceModel, least_similarity: float = LEAST_SIMILARITY,
+                  windows: DataFrame | None = None) -> DataFrame:
+    """Licence statements in the texts of ``docs``.
+
+    Returns ``doc_id, paragraph, family, probability, similarity, text``, one row per
+    notice: neighbouring paragraphs that state the same licence are one, numbered like
+    the first of them.  Paragraphs end at blank lines and at lines that end a sentence,
+    and count from 0.
+
+    ``similarity`` is the share of word pairs in common with the closest template of the
+    family, counted on the shorter of the two.  The family is ``unknown`` where a text is
+    like a template of any family, but only by pairs that many licences use.  Long paragraphs are judged in
+    overlapping windows, and the numbers are those of the most similar one.
+
+    Null and empty texts have no statements.  Repeated rows are scanned one by one.
+    Other columns are not read.
+
+    ``windows`` are the ``template_windows`` of ``docs`` for ``least_similarity``, if they
+    exist already.
+    """
+    known, _ = template_pairs(docs.sparkSession)
+    windows = template_windows(docs, least_similarity) if windows is None else windows
+    possible = (
+        windows.where("candidate is not null")
+        .select("doc_id", "row", "paragraph", "known_words", "known_pairs", "candidate.*")
+        .withColumn("pairs", pairs_of(F.col("words")))
+    )
 
     def weight(pairs: Column) -> Column:
         return F.aggregate(pairs, F.lit(0.0), lambda total, pair: total + F.coalesce(F.try_element_at("weights", pair), F.lit(1.0)))

@@ -107,7 +107,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def licence_statements(spark: SparkSession, folder: str) -> DataFrame:
     """Every licence statement in the documents."""
     docs = read_table(spark, folder, "documents")
-    return licences.find_licences(docs, licences.learn_licences(docs))
+    windows = licences.template_windows(docs)
+    return licences.find_licences(docs, licences.learn_licences(docs, windows), windows=windows)
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:

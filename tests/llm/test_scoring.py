@@ -204,6 +204,17 @@ which is available at its site"""),
     assert found == [(i, 1, family) for i, (family, _) in enumerate(texts)]
 
 
+def test_licence_classifier_learns_from_all_text(spark):
+    # Made-up texts: 30 ordinary paragraphs in each of 200 documents, and one notice that is not ordinary.
+    text = "\n\n".join(f"The end of the road, part {i}." for i in range(30))
+    docs = spark.range(200).select(F.col("id").alias("doc_id"), F.lit(text + "\n\nReleased under the MIT License.").alias("text"))
+    windows = licences.template_windows(docs)
+    counts = licences.ordinary_text(windows).agg(F.sum(F.col("fitted") + F.col("held_out")), F.min("fitted"), F.min("held_out")).first()
+    assert counts[0] == 200 * 30 and counts[1] > 0 and counts[2] > 0
+    found = licences.find_licences(docs, licences.learn_licences(docs, windows), windows=windows)
+    assert found.where("family = 'MIT' and paragraph = 30").count() == found.count() == 200
+
+
 def test_licence_statements_in_long_lines(spark, sf_medium):
     docs = read_table(spark, sf_medium, "documents")
     words = " ".join(r["text"] for r in docs.where("lang = 'en' and length(text) > 3000").orderBy("doc_id").limit(40).collect()).split()
