@@ -41,6 +41,16 @@ def test_a_forest_learns_from_every_row(spark, noise):
     assert forest.score(model, copies).where("pred_label != way").isEmpty()
 
 
+def test_trees_share_copies_of_the_rows_and_are_saved_as_they_grow(noise, tmp_path):
+    path = str(tmp_path / "model")
+    model = forest.fit_forest(noise, POINTS, "way", ["id"], trees=10, path=path)
+    assert forest.with_leaves(noise.selectExpr("array(a, b, c) as point"), model.stages, 10).count() == 3 * 4000
+    assert {r["tree"] for r in model.trees.select("tree").collect()} == set(range(10))
+    scored = forest.score(model, noise).cache()
+    assert scored.count() == 4000 and scored.where("abs(probs[0] + probs[1] - 1) > 1e-9").isEmpty()
+    assert forest.score(forest.load_model(path), noise).exceptAll(scored).isEmpty()
+
+
 def test_a_tree_cuts_between_values():
     x = np.array([[1.0, 5.0], [2.0, 5.0], [4.0, 5.0], [8.0, 5.0]])
     tree = trees.grow(x, np.array([0, 0, 1, 1]), np.array([1, 2, 1, 3]), 2, 2, np.random.default_rng(1))
