@@ -15,6 +15,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +28,18 @@ from tokenizers import Tokenizer
 # digits or other signs with an optional space before them, then white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The same split for texts in which white space before a word is one character: looking ahead is slow.
+SINGLE_SPACED = SPLIT.replace(r"\s+(?!\S)|", "")
+
+# White space of several characters.  ``\s`` would also find U+001C to U+001F, which SPLIT takes for signs.
+WIDE_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{2,}")
+
 # White space of more characters goes to the slower encoder.
 LONG_SPACE = 100_000
 
+# More than any sum of squares grows by.
+NEVER = 1 << 60
+
 NUMBERS = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
 PIECES = pa.schema([(name, pa.int64()) for name in NUMBERS] + [("ids", pa.binary())])
 
@@ -46,7 +56,7 @@ def byte_letters() -> dict[str, int]:
 
 
 @cache
-def load_encoding(vocabulary: str) -> tiktoken.Encoding:
+def load_encoding(vocabulary: str, split: str = SPLIT) -> tiktoken.Encoding:
     """The byte-pair encoding of a tokenizer file, whose ids are the merge ranks.
 
     The tokens added to the vocabulary keep the ids that the file gives them.
@@ -59,7 +69,7 @@ def load_encoding(vocabulary: str) -> tiktoken.Encoding:
         for token, rank in content["model"]["vocab"].items()
         if token not in added
     }
-    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
+    return tiktoken.Encoding("corpus", pat_str=split, mergeable_ranks=ranks, special_tokens=added)
 
 
 @cache
@@ -67,14 +77,21 @@ def load_tokenizer(vocabulary: str) -> Tokenizer:
     return Tokenizer.from_str(vocabulary)
 
 
-def token_ids(text: str, vocabulary: str) -> list[int]:
+def token_ids(text: str, vocabulary: str) -> np.ndarray:
     """The ids of ``text`` in the tokenizer file ``vocabulary``, without special tokens around it.
 
     The fast encoder cannot split very long white space, so such a text goes to the slower one.
     """
     if len(text) > LONG_SPACE and max(map(len, re.findall(r"\s+", text)), default=0) > LONG_SPACE:
-        return load_tokenizer(vocabulary).encode(text, add_special_tokens=False).ids
-    return load_encoding(vocabulary).encode(text, allowed_special="all")
+        return np.array(load_tokenizer(vocabulary).encode(text, add_special_tokens=False).ids, np.uint32)
+    fast = load_encoding(vocabulary, SINGLE_SPACED)
+    if not re.search(r"\s\s", text):
+        return fast.encode_to_numpy(text, allowed_special="all")
+    if any(name in text for name in fast.special_tokens_set):
+        return load_encoding(vocabulary).encode_to_numpy(text, allowed_special="all")
+    # The last character of wide space belongs to the word after it, so the text is cut there.
+    cuts = [0, *(space.end() - 1 for space in WIDE_SPACE.finditer(text) if space.end() < len(text)), len(text)]
+    return np.concatenate([fast.encode_to_numpy(text[a:b], allowed_special="all") for a, b in pairwise(cuts)])
 
 
 class Packer:
@@ -86,30 +103,43 @@ class Packer:
 
     def __init__(self, size: int, open_limit: int):
         self.size, self.open_limit = size, open_limit
-        self.counts = np.zeros(size + 1, np.int64)
-        self.levels: list[list[list]] = [[] for _ in range(size)]
+        self.clear()
+
+    def clear(self) -> None:
+        """Start without open windows.
+
+        ``counts`` has their number by level, ``joined`` what one more adds to the sum of
+        squares, and ``left`` what one fewer takes away.  Closing a window or opening one
+        changes one count only: the levels ``size`` and 0 are not part of the sum.
+        """
+        self.counts = np.zeros(self.size + 1, np.int64)
+        self.joined = np.ones(self.size + 1, np.int64)
+        self.left = np.full(self.size + 1, -NEVER)
+        self.joined[self.size] = self.left[0] = 0
+        self.open = 0
+        self.levels: list[list[list]] = [[] for _ in range(self.size)]
+
+    def count(self, level: int, change: int) -> None:
+        """Note that a level has got or lost a window."""
+        n = self.counts[level] = self.counts[level] + change
+        self.joined[level], self.left[level] = 2 * n + 1, 2 * n - 1 if n else -NEVER
+        self.open += change
 
     def place(self, piece: tuple, length: int) -> list[list]:
         """Put a piece shorter than a window where the sum of squares grows least."""
-        size, counts = self.size, self.counts
-        before = np.arange(size - length + 1)
-        after = before + length
-        # Closing a window or opening one changes one count only: those of the
-        # levels 0 and ``size`` are not part of the sum.
-        gain = np.where(after < size, 2 * counts[after] + 1, 0) - np.where(before > 0, 2 * counts[before] - 1, 0)
-        gain[1:][counts[1 : size - length + 1] == 0] = np.iinfo(np.int64).max
+        gain = self.joined[length:] - self.left[: self.size - length + 1]
         # Of equal choices the fullest window is taken.
         level = len(gain) - 1 - int(np.argmin(gain[::-1]))
         window = []
         if level:
             window = self.levels[level].pop()
-            counts[level] -= 1
+            self.count(level, -1)
         window.append(piece)
-        if level + length == size:
+        if level + length == self.size:
             return [window]
         self.levels[level + length].append(window)
-        counts[level + length] += 1
-        return self.drain() if counts.sum() > self.open_limit else []
+        self.count(level + length, 1)
+        return self.drain() if self.open > self.open_limit else []
 
     def add(self, doc_id: int | None, ids: np.ndarray) -> list[list]:
         total, closed = len(ids), []
@@ -123,8 +153,7 @@ class Packer:
     def drain(self) -> list[list]:
         """Empty the open windows into full ones, cutting pieces; the rest stays open."""
         pieces = [p for level in reversed(self.levels) for window in level for p in window]
-        self.counts[:] = 0
-        self.levels = [[] for _ in range(self.size)]
+        self.clear()
         closed, window, room = [], [], self.size
         for doc_id, start, ids, total in pieces:
             while len(ids):
@@ -136,7 +165,7 @@ class Packer:
                     window, room = [], self.size
         if window:
             self.levels[self.size - room].append(window)
-            self.counts[self.size - room] = 1
+            self.count(self.size - room, 1)
         return closed
 
     def finish(self) -> list[list]:
@@ -207,8 +236,7 @@ def pack_documents(
             closed = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
                 ids = token_ids(text.as_py() or "", vocabulary)
-                ids.append(end_id)
-                closed += packer.add(doc_id, np.array(ids, "<u4"))
+                closed += packer.add(doc_id, np.append(ids, end_id).astype("<u4"))
                 if len(closed) >= 1000:
                     yield rows(closed)
                     closed = []

@@ -100,6 +100,16 @@ def test_packing_with_few_open_windows_and_odd_texts(spark):
     assert packing.pack_documents(docs.limit(0)).count() == 0
 
 
+def test_wide_space_needs_no_slow_split(monkeypatch):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    load = packing.load_encoding
+    monkeypatch.setattr(packing, "load_encoding", lambda vocabulary, split=None: load(vocabulary, split or pytest.fail("slow split")))
+    # Made-up texts with all sorts of white space, and separators that are none.
+    for text in ("", "one two", "a  b\n\n c \t", "  x\r\n\r\ny  ", "\x1c\x1c b\x1f \x1f", "é\u3000\u3000漢 \xa0'll"):
+        ids = packing.token_ids(text, tokenizer.to_str())
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_place_prefers_the_smallest_sum_of_squares():
     packer = packing.Packer(10, 100)
     ids = np.zeros(4, "<u4")
