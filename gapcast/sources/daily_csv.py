@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import csv
 from functools import reduce
+from multiprocessing.pool import ThreadPool
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,9 @@ from pyspark.sql import types as T
 from gapcast.functions.columns import file_date
 from gapcast.session import path_exists
 
+# Files whose header lines are read at the same time.
+HEADER_READERS = 16
+
 EQUITY_COLUMNS = {
     "SYMBOL": "string", "SERIES": "string", "OPEN": "double", "HIGH": "double", "LOW": "double",
     "CLOSE": "double", "LAST": "double", "PREVCLOSE": "double", "TOTTRDQTY": "bigint",
@@ -30,20 +34,30 @@ DERIVATIVE_COLUMNS = {
 }
 
 
+def first_line(spark: SparkSession, file: str) -> str | None:
+    """The first line of the file at this URI, None if it has none; the rest is not read."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file))
+    stream = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(path)
+    try:
+        return jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine()
+    finally:
+        stream.close()
+
+
 def file_headers(spark: SparkSession, folder: str) -> dict[str, list[str]]:
     """The ``.csv`` files directly in ``folder`` by their header line.
 
-    One row per file reaches the session; files without any line are left out.
+    Only these lines are read, one per daily file; files without any line are left out.
     """
-    lines = spark.read.option("pathGlobFilter", "*.csv").text(folder)
-    first = (
-        lines.select("value", "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("place"))
-        .where("file_block_start = 0")
-        .groupBy("file_path")
-        .agg(F.min_by("value", "place").alias("header"))
-    )
-    found = first.groupBy("header").agg(F.sort_array(F.collect_list("file_path")).alias("paths"))
-    return {row["header"]: row["paths"] for row in found.orderBy("header").collect()}
+    files = sorted(spark.read.option("pathGlobFilter", "*.csv").text(folder).inputFiles())
+    with ThreadPool(HEADER_READERS) as pool:
+        lines = pool.map(lambda file: first_line(spark, file), files)
+    found: dict[str, list[str]] = {}
+    for file, line in zip(files, lines):
+        if line is not None:
+            found.setdefault(line.removeprefix("\ufeff"), []).append(file)
+    return dict(sorted(found.items()))
 
 
 def column_names(header: str) -> list[str]:

@@ -4,7 +4,7 @@ import datetime as dt
 
 from gapcast.plans.features import csv_folder_features
 from gapcast.sources.csv_files import FEATURE_SCHEMA
-from gapcast.sources.daily_csv import EQUITY_COLUMNS, column_names, read_daily_folder
+from gapcast.sources.daily_csv import EQUITY_COLUMNS, column_names, file_headers, read_daily_folder
 from gapcast.sources.store import read_by_date, write_by_date
 
 
@@ -46,6 +46,26 @@ def test_a_large_file_is_read_by_several_tasks(spark, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
+def test_only_first_lines_are_read_for_the_headers(spark, tmp_path):
+    folder = folder_with(tmp_path / "daily files", {
+        "cm04JAN2024bhav.csv": "SYMBOL,OPEN\r\nAAA,1\r\n",
+        "cm05JAN2024 bhav.csv": "\ufeffSYMBOL,OPEN\nBBB,2\n",
+        "cm06JAN2024bhav.csv": "\nOPEN\n",
+        "cm07JAN2024bhav.csv": "",
+        "cm08JAN2024bhav.csv": "ÖPEN",
+    })
+    spark.sparkContext.setJobGroup("headers", "")
+    try:
+        found = file_headers(spark, folder)
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("headers")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    names = {header: [file.rsplit("/", 1)[1] for file in files] for header, files in found.items()}
+    assert names == {
+        "": ["cm06JAN2024bhav.csv"], "SYMBOL,OPEN": ["cm04JAN2024bhav.csv", "cm05JAN2024%20bhav.csv"], "ÖPEN": ["cm08JAN2024bhav.csv"],
+    }
+
+
 def test_unnamed_and_repeated_header_names():
     assert column_names("﻿A, B ,,A") == ["A", "B", " 2", " 3"]
 
