@@ -43,6 +43,16 @@ def contracts(spark, volatility, sessions, expiries, strikes, forward=1000.0):
     return spark.createDataFrame(rows, CONTRACT)
 
 
+def test_the_call_and_put_of_a_strike_are_moved_as_one_row(spark):
+    given = contracts(spark, 0.3, [dt.date(2024, 1, 10)], [dt.date(2024, 3, 28)], [1000.0])
+    # Options without a future, without a symbol, and twice with different prices.
+    odd = [("OPTSTK", s, dt.date(2024, 1, 10), "28-Mar-2024", 5.0, "CE", p) for s, p in ((None, 1.0), ("X", 2.0), ("X", 3.0), ("Y", None))]
+    found = option_volatility(given.union(spark.createDataFrame(odd, CONTRACT)))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "OPTION_TYP" not in "".join(line for line in plan.splitlines() if "Exchange hashpartitioning" in line)
+    assert {(r.SYMBOL, r.SETTLE_PR, r.forward) for r in found.where("STRIKE_PR = 5").collect()} == {(None, 1.0, None), ("X", 3.0, None), ("Y", None, None)}
+
+
 @pytest.mark.parametrize("volatility", [0.05, 0.3, 2.5])
 def test_implied_volatility_is_the_one_that_made_the_price(spark, volatility):
     day, expiry = dt.date(2024, 1, 10), dt.date(2024, 3, 28)
